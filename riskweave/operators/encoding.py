@@ -30,8 +30,8 @@ class FittedFeatures:
 
     type_labels: tuple[str, ...]
     from_to_labels: tuple[str, ...]
-    lo: tuple[float, ...] = ()
-    hi: tuple[float, ...] = ()
+    lo: tuple[float | None, ...] = ()
+    hi: tuple[float | None, ...] = ()
     slot_names: tuple[str, ...] = ()
 
     @property
@@ -69,12 +69,16 @@ class FittedFeatures:
         return cls(
             types,
             kinds,
-            tuple(float(r["lo"]) for r in scale),
-            tuple(float(r["hi"]) for r in scale),
+            tuple(_number(r["lo"]) for r in scale),
+            tuple(_number(r["hi"]) for r in scale),
             tuple(r["label"] for r in scale),
         )
 
 
+def _number(x) -> float | None:
+    return None if x is None else float(x)
+
+
 # ---------------------------------------------------------------- indexing
 
 
@@ -227,8 +231,11 @@ def slot_range_frame(assembled: DataFrame, fitted: FittedFeatures, column: str =
     return wide.select(F.inline(rows))
 
 
-def scale_slot(x: Column, lo: float, hi: float) -> Column:
-    """``(x - lo) / (hi - lo)``, or 0.5 when the slot was constant; unclamped."""
+def scale_slot(x: Column, lo: float | None, hi: float | None) -> Column:
+    """``(x - lo) / (hi - lo)``, or 0.5 when the slot was constant; unclamped.
+    A missing bound makes the slot null, which every split sends right."""
+    if lo is None or hi is None:
+        return F.lit(None).cast("double")
     if lo == hi:
         return F.lit(0.5)
     return (x - F.lit(lo)) / F.lit(hi - lo)

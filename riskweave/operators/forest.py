@@ -12,8 +12,8 @@ no shuffle, and the same plan runs on a batch table and on a stream.
 back to interpreted evaluation, which measured several times slower.)
 
 Traversal: from node 0, go to ``left_child`` when the slot value is at most
-``threshold``, else to ``right_child``, until a leaf. A NaN value compares
-false and goes right. The class-1 share of a leaf is
+``threshold``, else to ``right_child``, until a leaf. A NaN or null value,
+or a missing threshold, compares false and goes right. The class-1 share of a leaf is
 ``stats[1] / (stats[0] + stats[1])``; the probability is the mean share over
 the trees, summed in tree order, and the prediction is 1.0 when it exceeds 0.5.
 """
@@ -100,6 +100,13 @@ class Forest:
         return best
 
 
+def _threshold(node: Node) -> float:
+    # A missing threshold compares false, like NaN: the row goes right.
+    if node.is_leaf or node.threshold is None:
+        return float("nan")
+    return node.threshold
+
+
 def forest_probability(forest: Forest):
     """A pandas UDF: scaled slot columns in, class-1 probability out.
 
@@ -112,7 +119,7 @@ def forest_probability(forest: Forest):
         raise ValueError("forest has no trees")
     trees = [
         {
-            nid: (-1 if n.is_leaf else n.feature, 0.0 if n.is_leaf else n.threshold, n.left, n.right, n.share)
+            nid: (-1 if n.is_leaf else n.feature, _threshold(n), n.left, n.right, n.share)
             for nid, n in tree.items()
         }
         for tree in forest.trees

@@ -176,6 +176,10 @@ def out_of_range_features(decoded: DataFrame, lo: Sequence[float], hi: Sequence[
     aggs = []
     for i, (name, x) in enumerate(exprs.items()):
         present = ~is_bad_number(x)
+        if lo[i] is None or hi[i] is None:
+            aggs += [F.lit(0).cast("long").alias(f"b{i}"), F.lit(0).cast("long").alias(f"a{i}"),
+                     F.lit(None).cast("double").alias(f"m{i}")]
+            continue
         aggs += [
             F.count_if(present & (x < F.lit(lo[i]))).alias(f"b{i}"),
             F.count_if(present & (x > F.lit(hi[i]))).alias(f"a{i}"),
