@@ -25,17 +25,49 @@ def normalize_json_text(text: str | Column) -> Column:
     return F.regexp_replace(no_bom, r"^\s+|\s+$", "")
 
 
+def wrap_as_array(text: str | Column, schema: T.StructType) -> Column:
+    """Parse ``[text]`` as an array of ``schema`` structs: one parse per text.
+
+    The array holds exactly one element when the text is one JSON value,
+    and is null when anything but white space follows that value.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    return F.from_json(F.concat(F.lit("["), t, F.lit("]")), T.ArrayType(schema))
+
+
+def single_object(text: str | Column, wrapped: str | Column) -> Column:
+    """The decoded struct when ``text`` held exactly one object, else null."""
+    t = F.col(text) if isinstance(text, str) else text
+    w = F.col(wrapped) if isinstance(wrapped, str) else wrapped
+    return F.when(t.startswith("{") & t.endswith("}") & (F.size(w) == 1), w[0])
+
+
+def empty_struct(schema: T.StructType) -> Column:
+    return F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def decode_object(text: str | Column, schema: T.StructType) -> Column:
     """Decode a normalised text holding one JSON object into ``schema``.
 
     Returns the decoded struct, or a struct of nulls when the text is null,
-    blank, broken, not an object, or an object followed by more text.
+    blank, broken, not an object, or an object followed by more text. As a
+    single expression it names the parse twice; :func:`decode_column` first
+    materialises the parse so it runs once per row.
     """
-    t = F.col(text) if isinstance(text, str) else text
-    wrapped = F.from_json(F.concat(F.lit("["), t, F.lit("]")), T.ArrayType(schema))
-    single = t.startswith("{") & t.endswith("}") & (F.size(wrapped) == 1)
-    empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return F.when(single, wrapped[0]).otherwise(empty)
+    return F.coalesce(single_object(text, wrap_as_array(text, schema)), empty_struct(schema))
+
+
+def decode_column(df, text: Column, schema: T.StructType, keep, name: str = "_decoded"):
+    """``keep`` plus the fields of ``schema`` decoded from ``text``.
+
+    The normalised text and its parse are projected once, then the decoded
+    struct is flattened with a generator, which later filters cannot
+    duplicate, so each row is parsed exactly once.
+    """
+    staged = df.select(*keep, normalize_json_text(text).alias("_text"))
+    staged = staged.select(*keep, "_text", wrap_as_array("_text", schema).alias("_wrapped"))
+    decoded = F.coalesce(single_object("_text", "_wrapped"), empty_struct(schema))
+    return staged.select(*keep, F.inline(F.array(decoded)))
 
 
 def json_line_reason(text: str | Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.features import from_to, has_bad_number
-from riskweave.functions.json_codec import decode_object, normalize_json_text, record_to_json
+from riskweave.functions.json_codec import decode_column, decode_object, normalize_json_text, record_to_json
 from riskweave.schemas import CHECKED_NUMBERS, OUTPUT_FIELDS, WIRE_FIELDS, WIRE_SCHEMA
 
 REASON_UNDECODABLE = "undecodable"
@@ -32,8 +32,7 @@ def decode_messages(df: DataFrame, keep: Sequence[str] = ("msg_id",), value: str
     The decoded struct is produced by a generator, so the JSON is parsed
     once per message even when later filters refer to several fields.
     """
-    decoded = decode_text(F.col(value).cast("string"))
-    return df.select(*keep, F.inline(F.array(decoded)))
+    return decode_column(df, F.col(value).cast("string"), WIRE_SCHEMA, keep)
 
 
 def undecodable(cols: Sequence[str] = WIRE_FIELDS) -> Column:
