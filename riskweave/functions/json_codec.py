@@ -14,6 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskweave.operators.layout import spread
+
 # A byte-order mark at the start of a line, then white space at either end.
 _BOM = "\ufeff"
 
@@ -64,7 +66,7 @@ def decode_column(df, text: Column, schema: T.StructType, keep, name: str = "_de
     struct is flattened with a generator, which later filters cannot
     duplicate, so each row is parsed exactly once.
     """
-    staged = df.select(*keep, normalize_json_text(text).alias("_text"))
+    staged = spread(df).select(*keep, normalize_json_text(text).alias("_text"))
     staged = staged.select(*keep, "_text", wrap_as_array("_text", schema).alias("_wrapped"))
     decoded = F.coalesce(single_object("_text", "_wrapped"), empty_struct(schema))
     return staged.select(*keep, F.inline(F.array(decoded)))

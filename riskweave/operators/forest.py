@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from riskweave.functions.features import has_bad_number
 from riskweave.operators.encoding import FittedFeatures, feature_slots, scaled_slots
+from riskweave.operators.layout import spread
 from riskweave.schemas import CHECKED_NUMBERS
 
 # A depth-30 tree (MLlib's limit) could in theory be huge; a scoring model is
@@ -174,7 +175,7 @@ class FrozenModel:
         assembled); a null fromTo is kept and scores with an all-zero block.
         Returns ``keep`` plus ``fraud_probability`` and ``fraud_prediction``.
         """
-        valid = df.where(~has_bad_number(CHECKED_NUMBERS))
+        valid = spread(df.where(~has_bad_number(CHECKED_NUMBERS)))
         scaled = scaled_slots(feature_slots(self.features), self.features)
         prob = forest_probability(self.forest)(*scaled)
         scored = valid.select(*keep, prob.alias("fraud_probability"))

@@ -1,0 +1,22 @@
+"""Partition layout helpers for CPU-heavy stages."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small batch input over every core before CPU-heavy work.
+
+    A table stored as a single Parquet row group scans as one task, which
+    would leave JSON parsing or the forest walk on one core. When a batch
+    input has fewer partitions than the default parallelism it is dealt
+    round-robin over that many; a large input (or any stream) is left as
+    it is, so at scale this adds no shuffle.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

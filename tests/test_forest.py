@@ -75,5 +75,6 @@ def test_scoring_plan_is_narrow(spark, sf_dir):
     from riskweave.plans.scoring import batch_score_frozen_model
 
     plan = batch_score_frozen_model(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan
+    # The only exchange allowed spreads a single-task input over the cores.
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
     assert "BatchEvalPython" not in plan
