@@ -26,9 +26,11 @@ from riskweave.operators import model as forest_model
 from riskweave.operators.model import ForestSettings
 from riskweave.operators.transactions import training_features
 from riskweave.plans.features import TRAINING_COLUMNS
-from riskweave.plans.replay import export_fraud_sample
+from riskweave.plans.replay import write_fraud_sample
 from riskweave.session import new_run_dir, work_dir
-from riskweave.sources.tables import read_table
+from riskweave.schemas import LABELLED_SCHEMA
+from riskweave.sources.labelled_csv import read_labelled_csv
+from riskweave.sources.tables import table_path
 
 SEED = 42
 TRAIN_SHARE = 0.8
@@ -113,7 +115,6 @@ def run_training_job(
     history: DataFrame,
     model_path: str,
     sample_path: str,
-    base_dir: str | None = None,
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """The training job end to end; returns its metrics as a one-row table.
@@ -123,8 +124,7 @@ def run_training_job(
     """
     run = train(spark, history, settings)
     forest_model.save(run.model, model_path)
-    if base_dir is not None:
-        export_fraud_sample(spark, base_dir, sample_path)
+    write_fraud_sample(history, sample_path)
     m = evaluate(run).first()
     return spark.createDataFrame(
         [(run.counts.n0, run.counts.n1, run.n_train, run.n_test, m["f1"], m["accuracy"])],
@@ -133,14 +133,23 @@ def run_training_job(
 
 
 def _history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "txn_log")
+    """The labelled history, read with the explicit labelled schema."""
+    return spark.read.schema(LABELLED_SCHEMA).parquet(table_path(base_dir, "txn_log"))
+
+
+def train_from_csv(
+    spark: SparkSession, csv_path: str, model_path: str, sample_path: str, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """The training job over labelled CSV files with a header (checked
+    against the labelled schema); returns the metrics table."""
+    return run_training_job(spark, read_labelled_csv(spark, csv_path), model_path, sample_path, settings)
 
 
 def train_fraud_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training job: metrics of a model fitted on the labelled history, saved
     with a fraud sample below the shared work folder."""
     out = new_run_dir(spark, "training")
-    return run_training_job(spark, _history(spark, base_dir), f"{out}/model", f"{out}/fraud_sample", base_dir)
+    return run_training_job(spark, _history(spark, base_dir), f"{out}/model", f"{out}/fraud_sample")
 
 
 def train_and_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -119,3 +119,33 @@ def from_position(
     return joined.where(F.col("start_after").isNull() | (F.col("msg_offset") > F.col("start_after"))).drop(
         "start_after"
     )
+
+
+def start_kafka_scoring(
+    spark,
+    model: FrozenModel | PipelineModel,
+    bootstrap_servers: str,
+    input_topic: str,
+    output_topic: str,
+    checkpoint: str,
+    quarantine_path: str | None = None,
+    starting_offsets: str = "latest",
+) -> list[StreamingQuery]:
+    """The scoring job on a broker: input topic in, one JSON value per
+    scorable message out, running until stopped.
+
+    The model is loaded by the caller once, before the start. With
+    ``quarantine_path`` a second query on the same source writes the
+    unscorable messages, with reason and raw bytes, under its own checkpoint.
+    ``starting_offsets`` applies to the first start only.
+    """
+    from riskweave.sources.topics import kafka_writer, read_kafka_stream
+
+    messages = read_kafka_stream(spark, bootstrap_servers, input_topic, starting_offsets)
+    position = ("partition_no", "msg_offset")
+    records = output_records(score_stream(messages, model, keep=position), keep=())
+    queries = [kafka_writer(records, bootstrap_servers, output_topic, f"{checkpoint}/scored").start()]
+    if quarantine_path:
+        side = quarantine_stream(messages, keep=position)
+        queries.append(start(side, quarantine_path, f"{checkpoint}/quarantine"))
+    return queries

@@ -83,3 +83,18 @@ def test_quarantine_stream_lists_raw_bytes(spark, sf_dir):
     joined = q.join(log, "msg_id")
     assert joined.where(~F.col("value").eqNullSafe(F.col("raw"))).count() == 0
     assert set(r["reason"] for r in q.select("reason").distinct().collect()) <= {"undecodable", "no_from_to", "bad_number"}
+
+
+def test_kafka_options_follow_the_job_settings():
+    from riskweave.sources.topics import kafka_sink_options, kafka_source_options
+
+    src = kafka_source_options("broker:9092", "raw", "latest")
+    assert src == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "raw", "startingOffsets": "latest"}
+    assert kafka_sink_options("broker:9092", "scored") == {"kafka.bootstrap.servers": "broker:9092", "topic": "scored"}
+
+
+def test_output_records_carry_value_only(spark, sf_dir):
+    from riskweave.plans.streams import message_stream
+
+    scored = jobs.score_stream(message_stream(spark, sf_dir), stored_model(spark, sf_dir), keep=("partition_no", "msg_offset"))
+    assert jobs.output_records(scored, keep=()).columns == ["value"]
