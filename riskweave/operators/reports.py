@@ -176,14 +176,13 @@ def out_of_range_features(decoded: DataFrame, lo: Sequence[float], hi: Sequence[
     aggs = []
     for i, (name, x) in enumerate(exprs.items()):
         present = ~is_bad_number(x)
-        if lo[i] is None or hi[i] is None:
-            aggs += [F.lit(0).cast("long").alias(f"b{i}"), F.lit(0).cast("long").alias(f"a{i}"),
-                     F.lit(None).cast("double").alias(f"m{i}")]
-            continue
+        # A missing bound counts nothing on its side.
+        below = present & (x < F.lit(lo[i])) if lo[i] is not None else F.lit(False)
+        above = present & (x > F.lit(hi[i])) if hi[i] is not None else F.lit(False)
         aggs += [
-            F.count_if(present & (x < F.lit(lo[i]))).alias(f"b{i}"),
-            F.count_if(present & (x > F.lit(hi[i]))).alias(f"a{i}"),
-            F.max(F.when(present & (x > F.lit(hi[i])), x)).alias(f"m{i}"),
+            F.count_if(below).alias(f"b{i}"),
+            F.count_if(above).alias(f"a{i}"),
+            F.max(F.when(above, x)).alias(f"m{i}"),
         ]
     wide = decoded.agg(*aggs)
     rows = F.array(
