@@ -120,3 +120,24 @@ def forest_node_table(spark: SparkSession, model: PipelineModel, path: str) -> D
         F.when(leaf, F.lit(-1)).otherwise(F.col("nodeData.split.featureIndex")).cast("int").alias("feature_index"),
         F.when(~leaf, F.col("nodeData.split.leftCategoriesOrThreshold")[0]).alias("threshold"),
     )
+
+
+def slot_names(model: PipelineModel) -> list[str]:
+    """Names of the fitted vector slots: the numbers, then one per known
+    category label of each one-hot block."""
+    from pyspark.ml.feature import StringIndexerModel
+
+    names = list(NUMERIC_FEATURES)
+    for stage in model.stages:
+        if isinstance(stage, StringIndexerModel):
+            for column, labels in zip(CATEGORICAL_FEATURES, stage.labelsArray):
+                names += [f"{column}={v}" for v in labels]
+    return names
+
+
+def feature_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:
+    """The forest's normalised feature importances, one row per vector slot."""
+    weights = forest_stage(model).featureImportances.toArray().tolist()
+    names = slot_names(model)
+    rows = [(i, names[i] if i < len(names) else f"slot{i}", float(w)) for i, w in enumerate(weights)]
+    return spark.createDataFrame(rows, "slot int, name string, importance double")

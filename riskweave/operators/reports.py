@@ -219,3 +219,40 @@ def late_message_counts(decoded: DataFrame, ts: str = "broker_ts") -> DataFrame:
             F.max("lag").alias("max_lag"),
         )
     )
+
+
+def model_flag_agreement(scored: DataFrame) -> DataFrame:
+    """Per (type, fromTo): scored rows, and how often the model's prediction
+    and the existing flag agree or disagree on fraud."""
+    model, flag = F.col("fraud_prediction") == 1.0, F.col("isFlaggedFraud") == 1
+    return scored.groupBy("type", "fromTo").agg(
+        F.count(F.lit(1)).alias("n"),
+        _count(model & flag).alias("n_both"),
+        _count(model & ~F.coalesce(flag, F.lit(False))).alias("n_model_only"),
+        _count(flag & (F.col("fraud_prediction") == 0.0)).alias("n_flag_only"),
+    )
+
+
+def resend_counts(messages: DataFrame) -> DataFrame:
+    """Per topic partition: messages, and how many re-send the exact bytes of
+    an earlier message (smaller msg_id) anywhere in the log.
+
+    The first copy of each value is found with a grouped ``min_by`` (map-side
+    combined, so a value sent a million times costs one partial row per
+    partition), then counted per partition; no join and no window.
+    """
+    firsts = (
+        messages.where(F.col("value").isNotNull())
+        .groupBy("value")
+        .agg(F.min_by("partition_no", "msg_id").alias("partition_no"))
+        .groupBy("partition_no")
+        .agg(F.count(F.lit(1)).alias("n_first"))
+    )
+    per_partition = messages.groupBy("partition_no").agg(
+        F.count(F.lit(1)).alias("n"), F.count("value").alias("n_valued")
+    )
+    return per_partition.join(firsts, "partition_no", "left").select(
+        "partition_no",
+        "n",
+        (F.col("n_valued") - F.coalesce("n_first", F.lit(0))).alias("n_resent"),
+    )

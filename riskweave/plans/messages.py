@@ -98,3 +98,8 @@ def publish_records(spark: SparkSession, base_dir: str, sink: str | None = None)
     path = sink or new_run_dir(spark, "published")
     messages.wire_message_values(frauds).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("msg_key", "value")
+
+
+def resend_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per partition: messages and exact re-sends of earlier messages."""
+    return reports.resend_counts(_messages(spark, base_dir))

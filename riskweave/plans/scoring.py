@@ -33,3 +33,10 @@ def risk_by_type_and_fromto(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean probability and predicted frauds per type and sender-recipient kind."""
     scored = scored_history(spark, base_dir, keep=("txn_id", "type", from_to().alias("fromTo")))
     return reports.risk_by_type_and_from_to(scored)
+
+
+def model_vs_flag_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where the stored model and the existing flag agree on fraud, per type
+    and sender-recipient kind."""
+    scored = scored_history(spark, base_dir, keep=("txn_id", "type", from_to().alias("fromTo"), "isFlaggedFraud"))
+    return reports.model_flag_agreement(scored)

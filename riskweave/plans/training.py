@@ -202,3 +202,9 @@ def model_save_and_reload(spark: SparkSession, base_dir: str) -> DataFrame:
         "pred_before",
         F.col("fraud_prediction").alias("pred_after"),
     )
+
+
+def forest_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which vector slots the trained forest relies on, by normalised importance."""
+    run = train(spark, _history(spark, base_dir))
+    return forest_model.feature_importance(spark, run.model)

@@ -119,3 +119,9 @@ def test_publish_records_decode_back(spark, sf_dir):
     decoded = decode_messages(pub, keep=("msg_id",))
     frauds = read_table(spark, sf_dir, "txn_log").where("isFraud = 1").select(*WIRE_FIELDS)
     assert decoded.select(*WIRE_FIELDS).exceptAll(frauds).count() == 0
+
+
+def test_feature_importance_sums_to_one(spark, trained):
+    rows = forest_model.feature_importance(spark, trained.model).collect()
+    assert abs(sum(r["importance"] for r in rows) - 1.0) < 1e-9
+    assert rows[0]["name"] == "step"
