@@ -96,6 +96,17 @@ def json_line_reason(text: str | Column) -> Column:
     )
 
 
-def record_to_json(*cols: str | Column) -> Column:
-    """One JSON object of the given columns, in order, with null fields omitted."""
-    return F.to_json(F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols]))
+def record_to_json(*cols: str | Column, doubles: tuple[str, ...] = ()) -> Column:
+    """One JSON object of the given columns, in order, with null fields omitted.
+
+    Spark writes a NaN or infinite double as a quoted string; for the fields
+    named in ``doubles`` the quotes are removed, so any JSON reader gets the
+    NaN / Infinity token back as a number. The pattern is anchored at a key
+    position (after ``{`` or ``,``), where a string value cannot reach
+    because its quotes are escaped.
+    """
+    out = F.to_json(F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols]))
+    if doubles:
+        names = "|".join(doubles)
+        out = F.regexp_replace(out, f'([{{,])"({names})":"(NaN|Infinity|-Infinity)"', '$1"$2":$3')
+    return out

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskweave.functions.features import from_to, has_bad_number
 from riskweave.functions.json_codec import decode_column, decode_object, normalize_json_text, record_to_json
-from riskweave.schemas import CHECKED_NUMBERS, OUTPUT_FIELDS, WIRE_FIELDS, WIRE_SCHEMA
+from riskweave.schemas import CHECKED_NUMBERS, OUTPUT_FIELDS, WIRE_DOUBLES, WIRE_FIELDS, WIRE_SCHEMA
 
 REASON_UNDECODABLE = "undecodable"
 REASON_NO_FROM_TO = "no_from_to"
@@ -65,17 +66,18 @@ def with_drop_reason(decoded: DataFrame) -> DataFrame:
 def encode_predictions(scored: DataFrame, keep: Sequence[str] = ("msg_id",)) -> DataFrame:
     """The output record: a JSON object of type, amount, fraud_prediction and
     fraud_probability in that order, null fields omitted."""
-    return scored.select(*keep, record_to_json(*OUTPUT_FIELDS).alias("value"))
+    return scored.select(*keep, record_to_json(*OUTPUT_FIELDS, doubles=("amount",)).alias("value"))
 
 
 def encode_rows(df: DataFrame, keep: Sequence[str] = ("txn_id",), name: str = "json") -> DataFrame:
     """Every row as one JSON object of all its columns, null fields omitted."""
-    return df.select(*keep, record_to_json(*df.columns).alias(name))
+    doubles = tuple(f.name for f in df.schema.fields if isinstance(f.dataType, T.DoubleType))
+    return df.select(*keep, record_to_json(*df.columns, doubles=doubles).alias(name))
 
 
 def wire_message_values(df: DataFrame) -> DataFrame:
     """Publishable messages: no key, value = UTF-8 JSON of the ten wire fields."""
     return df.select(
         F.lit(None).cast("binary").alias("msg_key"),
-        F.encode(record_to_json(*WIRE_FIELDS), "UTF-8").alias("value"),
+        F.encode(record_to_json(*WIRE_FIELDS, doubles=WIRE_DOUBLES), "UTF-8").alias("value"),
     )

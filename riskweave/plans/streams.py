@@ -17,7 +17,8 @@ from riskweave.operators import model as forest_model
 from riskweave.plans.replay import replay_messages
 from riskweave.plans.scoring import stored_model
 from riskweave.plans.training import train
-from riskweave.schemas import MESSAGE_SCHEMA, WIRE_FIELDS
+from riskweave.functions.json_codec import record_to_json
+from riskweave.schemas import MESSAGE_SCHEMA, OUTPUT_FIELDS, WIRE_FIELDS
 from riskweave.session import new_run_dir
 from riskweave.sources.tables import read_table, table_stream_path
 from riskweave.streaming import jobs
@@ -44,7 +45,7 @@ def _run(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
 def scored_with_values(messages: DataFrame, model: FrozenModel | PipelineModel) -> DataFrame:
     """Scored messages plus ``value``, the JSON record the output topic carries."""
     scored = jobs.score_stream(messages, model)
-    return scored.withColumn("value", F.to_json(F.struct("type", "amount", "fraud_prediction", "fraud_probability")))
+    return scored.withColumn("value", record_to_json(*OUTPUT_FIELDS, doubles=("amount",)))
 
 
 def stream_decode_messages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -66,6 +66,9 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
+# Wire fields holding doubles.
+WIRE_DOUBLES: tuple[str, ...] = tuple(f.name for f in WIRE_SCHEMA.fields if isinstance(f.dataType, T.DoubleType))
+
 # Numeric columns that feature assembly requires to be neither null nor NaN,
 # in the order they are checked.
 CHECKED_NUMBERS: tuple[str, ...] = (

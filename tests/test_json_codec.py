@@ -112,3 +112,19 @@ def test_output_record_omits_nulls_and_reads_back(spark):
         F.from_json("value", "type string, amount double, fraud_prediction double, fraud_probability double").alias("d")
     )
     assert sorted((tuple(r["d"]) for r in back.collect()), key=repr) == sorted((tuple(r)[1:] for r in df.collect()), key=repr)
+
+
+def test_rows_encode_nan_as_a_bare_token(spark):
+    from riskweave.operators.messages import encode_rows
+
+    nan, inf = float("nan"), float("inf")
+    # Made-up rows: a NaN amount, an infinite balance and a text that looks like a NaN field.
+    df = spark.createDataFrame(
+        [(1, nan, inf, 'x","amount":"NaN'), (2, 1.5, -inf, None)], "txn_id long, amount double, bal double, note string"
+    )
+    out = {r["txn_id"]: r["json"] for r in encode_rows(df).collect()}
+    one = json.loads(out[1])
+    assert one["amount"] != one["amount"] and one["bal"] == inf
+    assert one["note"] == 'x","amount":"NaN'
+    two = json.loads(out[2])
+    assert two == {"txn_id": 2, "amount": 1.5, "bal": -inf}
