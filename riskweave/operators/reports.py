@@ -239,11 +239,13 @@ def resend_counts(messages: DataFrame) -> DataFrame:
 
     The first copy of each value is found with a grouped ``min_by`` (map-side
     combined, so a value sent a million times costs one partial row per
-    partition), then counted per partition; no join and no window.
+    partition), then counted per partition; no join and no window. Values
+    are grouped by their SHA-256 digest, so the shuffle carries 32 bytes per
+    distinct message instead of the message body.
     """
     firsts = (
         messages.where(F.col("value").isNotNull())
-        .groupBy("value")
+        .groupBy(F.sha2(F.col("value"), 256).alias("digest"))
         .agg(F.min_by("partition_no", "msg_id").alias("partition_no"))
         .groupBy("partition_no")
         .agg(F.count(F.lit(1)).alias("n_first"))
