@@ -34,6 +34,9 @@ from riskweave.sources.tables import table_path
 
 SEED = 42
 TRAIN_SHARE = 0.8
+# Rows per partition of the balanced training set; sets the fixed layout
+# the fit reads, so partitions stay a few hundred MB at any input size.
+ROWS_PER_FIT_PARTITION = 1_000_000
 
 
 @dataclass
@@ -82,7 +85,12 @@ def train(
     counts = sampling.class_counts(labelled)
     forest_model.require_two_classes(counts.n0, counts.n1)
     work_dir(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The balanced set holds about 2 * n1 rows; the count is deterministic,
+    # so the layout (and with it the seeded forest) is repeatable.
+    expected = 2 * counts.n1 if repeatable else counts.n0 + counts.n1
+    n_parts = partitions or max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), -(-expected // ROWS_PER_FIT_PARTITION)
+    )
     split = fit_layout(balanced_split(labelled, counts, repeatable, settings.seed), n_parts).checkpoint(eager=True)
     sizes = {r["part"]: r["n"] for r in split.groupBy("part").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_train, n_test = int(sizes.get("train", 0)), int(sizes.get("test", 0))
