@@ -85,9 +85,9 @@ def train(
     counts = sampling.class_counts(labelled)
     forest_model.require_two_classes(counts.n0, counts.n1)
     work_dir(spark)
-    # The balanced set holds about 2 * n1 rows; the count is deterministic,
-    # so the layout (and with it the seeded forest) is repeatable.
-    expected = 2 * counts.n1 if repeatable else counts.n0 + counts.n1
+    # The balanced set holds about n1 + min(n0, n1) rows; the counts are
+    # deterministic, so the layout (and with it the seeded forest) repeats.
+    expected = counts.n1 + min(counts.n0, counts.n1)
     n_parts = partitions or max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), -(-expected // ROWS_PER_FIT_PARTITION)
     )
