@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskweave.operators import model as forest_model
 from riskweave.plans.replay import replay_messages
