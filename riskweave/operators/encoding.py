@@ -91,11 +91,16 @@ def category_index(df: DataFrame) -> DataFrame:
     number of known values: the bucket for null and unseen values.
 
     The input is read once: a partial aggregation by (type, fromTo) reduces
-    it to the distinct pairs, and both features are counted from those.
+    it to the distinct pairs, both features are counted from those, and a
+    window over the few counted values ranks them.
     """
     pairs = df.groupBy(F.col("type"), from_to("nameOrig", "nameDest").alias("fromTo")).agg(
         F.count(F.lit(1)).alias("n")
     )
+    # A zero count per feature makes the null row exist even without nulls.
+    zero = df.sparkSession.createDataFrame(
+        [(c, None, 0) for c in CATEGORICAL_FEATURES], "feature string, value string, n long"
+    )
     per_value = (
         pairs.select(
             F.explode(
@@ -106,27 +111,16 @@ def category_index(df: DataFrame) -> DataFrame:
             ).alias("p")
         )
         .select("p.*")
+        .unionByName(zero)
         .groupBy("feature", "value")
-        .agg(F.sum("n").alias("freq"))
+        .agg(F.sum("n").cast("long").alias("freq"))
     )
-    known = per_value.where(F.col("value").isNotNull())
-    rank = Window.partitionBy("feature").orderBy(F.col("freq").desc(), F.col("value").asc())
-    ranked = known.withColumn("idx", (F.row_number().over(rank) - 1).cast("int"))
-    n_known = known.groupBy("feature").agg(F.count(F.lit(1)).cast("int").alias("idx"))
-    features = F.array(*[F.lit(c) for c in CATEGORICAL_FEATURES])
-    nulls = (
-        df.sparkSession.range(1)
-        .select(F.explode(features).alias("feature"))
-        .join(per_value.where(F.col("value").isNull()).select("feature", "freq"), "feature", "left")
-        .join(n_known, "feature", "left")
-        .select(
-            "feature",
-            F.lit(None).cast("string").alias("value"),
-            F.coalesce("freq", F.lit(0)).cast("long").alias("freq"),
-            F.coalesce("idx", F.lit(0)).cast("int").alias("idx"),
-        )
+    by_feature = Window.partitionBy("feature")
+    ranked = by_feature.orderBy(F.col("value").isNull(), F.col("freq").desc(), F.col("value").asc())
+    idx = F.when(F.col("value").isNull(), F.count("value").over(by_feature)).otherwise(
+        F.row_number().over(ranked) - 1
     )
-    return ranked.select("feature", "value", F.col("freq").cast("long"), "idx").unionByName(nulls)
+    return per_value.select("feature", "value", "freq", idx.cast("int").alias("idx"))
 
 
 def fit_category_labels(df: DataFrame) -> FittedFeatures:
