@@ -119,6 +119,15 @@ def random_part(train_share: float = 0.8, seed: int = 42) -> Column:
     return F.when(F.rand(seed) < F.lit(train_share), F.lit("train")).otherwise(F.lit("test"))
 
 
+def random_split_frames(df: DataFrame, train_share: float = 0.8, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Spark's ``randomSplit`` into (train, test) with weights
+    ``[train_share, 1 - train_share]``. Each part samples the input
+    separately, so the input should be deterministic (a table, or a
+    checkpoint) for the parts to be disjoint and complete."""
+    train, test = df.randomSplit([train_share, 1.0 - train_share], seed)
+    return train, test
+
+
 def with_split(df: DataFrame, part: Column, name: str = "part") -> DataFrame:
     return df.withColumn(name, part)
 

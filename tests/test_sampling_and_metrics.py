@@ -58,3 +58,10 @@ def test_weighted_f1_and_accuracy(spark):
     assert abs(m["f1"] - 0.709890) < 1e-6
     cells = {(r["label"], r["prediction"]): r["n"] for r in full_confusion(df).collect()}
     assert cells == {(0.0, 0.0): 5, (0.0, 1.0): 2, (1.0, 0.0): 1, (1.0, 1.0): 2}
+
+
+def test_native_random_split_on_a_table(spark):
+    df = spark.range(3000).withColumnRenamed("id", "txn_id")
+    train, test = sampling.random_split_frames(df)
+    assert train.count() + test.count() == 3000
+    assert train.join(test, "txn_id").count() == 0
