@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions.features import from_to, hour_of_day, is_bad_number
@@ -258,3 +258,33 @@ def resend_counts(messages: DataFrame) -> DataFrame:
         "n",
         (F.col("n_valued") - F.coalesce("n_first", F.lit(0))).alias("n_resent"),
     )
+
+
+def sender_velocity(txn: DataFrame, span: int = 24) -> DataFrame:
+    """Per sender and step: transactions and clean amount in that step, and
+    over the ``span`` steps ending at it (a rolling day for hourly steps).
+
+    Rows are first combined per (sender, step) with map-side partial
+    aggregation; the range window then runs over at most one row per step
+    of each sender, so even a sender holding a third of all rows gives a
+    window partition bounded by the number of steps, not by its rows.
+    Rows without a step cannot be placed in time and are left out.
+    """
+    amount = F.col("amount")
+    per_step = (
+        txn.where(F.col("step").isNotNull())
+        .groupBy("nameOrig", "step")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.coalesce(F.sum(F.when(~is_bad_number(amount), amount)), F.lit(0.0)).alias("amount"),
+        )
+    )
+    rolling = Window.partitionBy("nameOrig").orderBy("step").rangeBetween(-(span - 1), 0)
+    return per_step.select(
+        "nameOrig",
+        "step",
+        "n",
+        "amount",
+        F.sum("n").over(rolling).alias("n_window"),
+        F.sum("amount").over(rolling).alias("amount_window"),
+    )

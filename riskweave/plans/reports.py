@@ -43,6 +43,11 @@ def sender_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.sender_activity(_txn(spark, base_dir))
 
 
+def sender_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sender and hour: transactions and amount, and over the 24 hours ending there."""
+    return reports.sender_velocity(_txn(spark, base_dir))
+
+
 def confusion_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per (isFraud, isFlaggedFraud) pair, the flag read as a prediction."""
     return metrics.confusion_counts(_txn(spark, base_dir), "isFraud", "isFlaggedFraud")
