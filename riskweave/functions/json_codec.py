@@ -4,8 +4,10 @@ Decoding follows Spark's permissive reader: a wrongly typed field is null on
 its own, names are case-sensitive, unknown fields are ignored and the NaN
 token is a number. On top of that, a text is accepted only when it holds
 exactly one JSON object: Spark's reader ignores whatever follows the first
-value, so the text is wrapped in brackets and parsed as an array, which must
-then hold exactly one element. That is still one parse per record.
+value, so the text is parsed as the array ``[text,{}]``, which holds exactly
+two elements only when the text is one complete value (trailing text, a
+second value or an early closing bracket all change the count). That is
+still one parse per record.
 """
 
 from __future__ import annotations
@@ -28,20 +30,20 @@ def normalize_json_text(text: str | Column) -> Column:
 
 
 def wrap_as_array(text: str | Column, schema: T.StructType) -> Column:
-    """Parse ``[text]`` as an array of ``schema`` structs: one parse per text.
+    """Parse ``[text,{}]`` as an array of ``schema`` structs: one parse per text.
 
-    The array holds exactly one element when the text is one JSON value,
-    and is null when anything but white space follows that value.
+    The array holds exactly two elements (the decoded object, then an empty
+    one) when the text is one JSON object and nothing else.
     """
     t = F.col(text) if isinstance(text, str) else text
-    return F.from_json(F.concat(F.lit("["), t, F.lit("]")), T.ArrayType(schema))
+    return F.from_json(F.concat(F.lit("["), t, F.lit(",{}]")), T.ArrayType(schema))
 
 
 def single_object(text: str | Column, wrapped: str | Column) -> Column:
     """The decoded struct when ``text`` held exactly one object, else null."""
     t = F.col(text) if isinstance(text, str) else text
     w = F.col(wrapped) if isinstance(wrapped, str) else wrapped
-    return F.when(t.startswith("{") & t.endswith("}") & (F.size(w) == 1), w[0])
+    return F.when(t.startswith("{") & t.endswith("}") & (F.size(w) == 2), w[0])
 
 
 def empty_struct(schema: T.StructType) -> Column:
@@ -82,9 +84,9 @@ def json_line_reason(text: str | Column) -> Column:
     """
     t = F.col(text) if isinstance(text, str) else text
     objects = F.from_json(
-        F.concat(F.lit("["), t, F.lit("]")), T.ArrayType(T.MapType(T.StringType(), T.StringType()))
+        F.concat(F.lit("["), t, F.lit(",{}]")), T.ArrayType(T.MapType(T.StringType(), T.StringType()))
     )
-    is_object = t.startswith("{") & t.endswith("}") & (F.size(objects) == 1)
+    is_object = t.startswith("{") & t.endswith("}") & (F.size(objects) == 2)
     # One complete value followed by our own ",0" must give exactly two
     # elements; trailing text or an early closing bracket breaks that.
     pair = F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]")))

@@ -92,6 +92,8 @@ def test_json_line_reasons(spark):
         (_msg() + _msg(), "invalid"),
         (_msg() + "]", "invalid"),
         ("42]", "invalid"),
+        (_msg() + "]x[" + _msg(), "invalid"),
+        (_msg() + "," + _msg(), "invalid"),
     ]
     df = spark.createDataFrame(lines, "line string, want string")
     got = df.select(json_line_reason(normalize_json_text("line")).alias("r"), "want", "line").collect()
