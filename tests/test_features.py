@@ -5,6 +5,7 @@ from riskweave.operators.transactions import serving_features, training_features
 
 
 def test_from_to_is_case_sensitive_containment(spark):
+    # Made-up account names covering each containment case.
     rows = [
         ("C1", "C2", 1, "CC", 1),
         ("C1", "M2", 24, "CM", 0),
@@ -25,6 +26,7 @@ def test_from_to_is_case_sensitive_containment(spark):
 
 
 def test_training_keeps_unknown_kinds_and_serving_drops_them(spark):
+    # Made-up transactions: an unknown kind, a fraud, and a null step and label.
     df = spark.createDataFrame(
         [(1, 1, "c1", "C2", 0), (2, 2, "C1", "C2", 1), (3, None, "C1", "M2", None)],
         "txn_id long, step int, nameOrig string, nameDest string, isFraud int",

@@ -58,6 +58,7 @@ def test_saved_model_scores_identically(spark, sf_dir, trained):
 
 
 def test_single_class_is_refused(spark):
+    # Made-up history with no fraud rows at all.
     df = spark.createDataFrame(
         [(i, 1, "TRANSFER", 1.0, "C1", 1.0, 0.0, "C2", 0.0, 1.0, 0, 0) for i in range(20)],
         "txn_id long, step int, type string, amount double, nameOrig string, oldbalanceOrg double, newbalanceOrig double, nameDest string, oldbalanceDest double, newbalanceDest double, isFraud int, isFlaggedFraud int",
