@@ -92,11 +92,15 @@ def train(
         int(spark.conf.get("spark.sql.shuffle.partitions")), -(-expected // ROWS_PER_FIT_PARTITION)
     )
     split = fit_layout(balanced_split(labelled, counts, repeatable, settings.seed), n_parts).checkpoint(eager=True)
-    sizes = {r["part"]: r["n"] for r in split.groupBy("part").agg(F.count(F.lit(1)).alias("n")).collect()}
-    n_train, n_test = int(sizes.get("train", 0)), int(sizes.get("test", 0))
+    # One small aggregate gives both part sizes and the training classes.
+    cells = {
+        (r["part"], r["label"]): r["n"]
+        for r in split.groupBy("part", "label").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    n_train = sum(n for (part, _), n in cells.items() if part == "train")
+    n_test = sum(n for (part, _), n in cells.items() if part == "test")
+    forest_model.require_two_classes(cells.get(("train", 0.0), 0), cells.get(("train", 1.0), 0))
     train_rows = split.where(F.col("part") == "train")
-    train_counts = sampling.class_counts(train_rows)
-    forest_model.require_two_classes(train_counts.n0, train_counts.n1)
     fitted = forest_model.fit(train_rows, settings)
     return TrainingRun(fitted, counts, split, n_train, n_test)
 
