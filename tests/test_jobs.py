@@ -126,3 +126,33 @@ def test_feature_importance_sums_to_one(spark, trained):
     rows = forest_model.feature_importance(spark, trained.model).collect()
     assert abs(sum(r["importance"] for r in rows) - 1.0) < 1e-9
     assert rows[0]["name"] == "step"
+
+
+def test_encoded_rows_decode_back_to_the_table(spark, sf_dir):
+    from riskweave.schemas import LABELLED_SCHEMA
+
+    txn = read_table(spark, sf_dir, "txn_log")
+    encoded = messages.encode_rows_json(spark, sf_dir)
+    back = encoded.select(F.from_json("json", LABELLED_SCHEMA).alias("r")).select("r.*")
+    assert back.count() == txn.count()
+    assert back.exceptAll(txn.select(*LABELLED_SCHEMA.names)).count() == 0
+
+
+def test_exported_lines_decode_to_the_wire_values(spark, sf_dir):
+    from riskweave.schemas import WIRE_SCHEMA
+
+    rows = replay.export_fraud_sample(spark, sf_dir)
+    back = rows.select("txn_id", F.from_json("line", WIRE_SCHEMA).alias("w")).select("txn_id", "w.*")
+    frauds = read_table(spark, sf_dir, "txn_log").where("isFraud = 1").select("txn_id", *WIRE_FIELDS)
+    assert back.exceptAll(frauds).count() == 0
+
+
+def test_stream_output_values_decode_to_the_scores(spark, sf_dir):
+    from riskweave.plans.streams import stream_encode_output
+
+    values = stream_encode_output(spark, sf_dir)
+    schema = "type string, amount double, fraud_prediction double, fraud_probability double"
+    back = values.select("msg_id", F.from_json("value", schema).alias("v")).select("msg_id", "v.*")
+    scored = messages.scored_messages(spark, sf_dir).select("msg_id", "type", "amount", "fraud_prediction", "fraud_probability")
+    assert back.count() == scored.count()
+    assert back.exceptAll(scored).count() == 0
