@@ -156,3 +156,13 @@ def test_stream_output_values_decode_to_the_scores(spark, sf_dir):
     scored = messages.scored_messages(spark, sf_dir).select("msg_id", "type", "amount", "fraud_prediction", "fraud_probability")
     assert back.count() == scored.count()
     assert back.exceptAll(scored).count() == 0
+
+
+def test_trained_scoring_plan_is_jvm_only_and_parses_once(spark, sf_dir, trained):
+    from riskweave.streaming import jobs
+
+    scored = jobs.score_stream(read_table(spark, sf_dir, "wire_messages"), trained.model)
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json") == 1
+    assert "Python" not in plan
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
