@@ -16,7 +16,12 @@ def spread(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except NotImplementedError:
+        # A remote (Connect) session exposes no partition counts; leave the layout.
+        return df
+    if current >= target:
         return df
     return df.repartition(target)

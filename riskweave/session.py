@@ -37,7 +37,14 @@ def work_dir(spark: SparkSession) -> str:
     on a cluster an unset setting is an error, because a machine-local folder
     would not be visible to the other executors.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except NotImplementedError:
+        # A remote (Connect) session: the setting must be given.
+        root = spark.conf.get(CHECKPOINT_CONF, None)
+        if not root:
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster") from None
+        return root.rstrip("/")
     root = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
     if root:
         if sc.getCheckpointDir() is None:
