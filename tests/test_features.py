@@ -59,3 +59,28 @@ def test_bad_number_reporting(spark):
 def test_hour_of_day_keeps_sign(spark):
     df = spark.range(1).select(F.lit(-25).alias("step"))
     assert df.select(hour_of_day()).first()[0] == -1
+
+
+def _kind(o, d):
+    if o is None or d is None:
+        return None
+    for a, b in (("C", "C"), ("C", "M"), ("M", "C"), ("M", "M")):
+        if a in o and b in d:
+            return a + b
+    return None
+
+
+def test_from_to_matches_plain_containment(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    names = st.one_of(st.none(), st.text(alphabet="CMcmX1Ｃ ", max_size=4))
+
+    @settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(st.tuples(names, names), min_size=30, max_size=60))
+    def check(pairs):
+        df = spark.createDataFrame(pairs, "o string, d string")
+        got = [r[0] for r in df.select(from_to("o", "d")).collect()]
+        assert got == [_kind(o, d) for o, d in pairs]
+
+    check()
