@@ -74,7 +74,7 @@ def test_from_to_matches_plain_containment(spark):
     from hypothesis import HealthCheck, given, settings
     from hypothesis import strategies as st
 
-    names = st.one_of(st.none(), st.text(alphabet="CMcmX1Ｃ ", max_size=4))
+    names = st.one_of(st.none(), st.text(alphabet="CMcmX1 \uff23", max_size=4))
 
     @settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
     @given(st.lists(st.tuples(names, names), min_size=30, max_size=60))
