@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskweave.functions.features import from_to, has_bad_number
-from riskweave.functions.json_codec import decode_column, decode_object, normalize_json_text, record_to_json
+from riskweave.functions.json_codec import decode_column, record_to_json
 from riskweave.schemas import CHECKED_NUMBERS, OUTPUT_FIELDS, WIRE_DOUBLES, WIRE_FIELDS, WIRE_SCHEMA
 
 REASON_UNDECODABLE = "undecodable"
@@ -18,11 +18,6 @@ REASON_BAD_NUMBER = "bad_number"
 REASON_SCORED = "scored"
 
 
-def decode_text(text: Column) -> Column:
-    """Decode one message text into the wire struct (all fields null when broken)."""
-    return decode_object(normalize_json_text(text), WIRE_SCHEMA)
-
-
 def decode_messages(df: DataFrame, keep: Sequence[str] = ("msg_id",), value: str = "value") -> DataFrame:
     """Decode message bytes into the ten typed wire fields, never failing.
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions.features import from_to, hour_of_day, is_bad_number
+from riskweave.operators.messages import REASON_SCORED
 from riskweave.schemas import NUMERIC_FEATURES
 
 # Hour 1 starts at 2026-01-01 00:00 UTC, as unix microseconds.
@@ -140,7 +141,7 @@ def risk_by_type_and_from_to(scored: DataFrame) -> DataFrame:
 
 def drop_reason_counts(classified: DataFrame) -> DataFrame:
     """Messages per (partition, reason), with 'scored' for kept messages."""
-    reason = F.coalesce(F.col("reason"), F.lit("scored"))
+    reason = F.coalesce(F.col("reason"), F.lit(REASON_SCORED))
     return classified.groupBy(F.col("partition_no"), reason.alias("reason")).agg(F.count(F.lit(1)).alias("n"))
 
 

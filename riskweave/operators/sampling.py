@@ -128,10 +128,6 @@ def random_split_frames(df: DataFrame, train_share: float = 0.8, seed: int = 42)
     return train, test
 
 
-def with_split(df: DataFrame, part: Column, name: str = "part") -> DataFrame:
-    return df.withColumn(name, part)
-
-
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int = 42) -> DataFrame:
     """Seeded Bernoulli sample without replacement: each row kept with ``fraction``."""
     return df.sample(False, fraction, seed)

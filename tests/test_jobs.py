@@ -166,3 +166,28 @@ def test_trained_scoring_plan_is_jvm_only_and_parses_once(spark, sf_dir, trained
     assert plan.count("from_json") == 1
     assert "Python" not in plan
     assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
+
+
+def test_json_lines_files_round_trip(spark, sf_dir):
+    from riskweave.sources import jsonl
+
+    frauds = read_table(spark, sf_dir, "txn_log").where("isFraud = 1")
+    path = new_run_dir(spark, "jsonl-test")
+    jsonl.write_json_lines(frauds, path)
+    lines = jsonl.read_json_lines(spark, path)
+    assert lines.count() == frauds.count()
+    decoded = jsonl.accepted_records(lines, keep=("file_name",)).select(*WIRE_FIELDS)
+    assert decoded.exceptAll(frauds.select(*WIRE_FIELDS)).count() == 0
+    assert jsonl.rejected_lines(lines, keep=("file_name",)).count() == 0
+
+
+def test_training_from_csv_files(spark, small_dir):
+    from riskweave.sources.labelled_csv import write_labelled_csv
+
+    run = new_run_dir(spark, "csv-train-test")
+    write_labelled_csv(read_table(spark, small_dir, "txn_log"), f"{run}/csv")
+    metrics = training.train_from_csv(spark, f"{run}/csv", f"{run}/model", f"{run}/sample").first()
+    assert metrics["n_class1"] > 0 and metrics["n_train"] > 0
+    assert 0.0 <= metrics["f1"] <= 1.0
+    assert forest_model.load(f"{run}/model") is not None
+    assert spark.read.text(f"{run}/sample").count() == min(100, metrics["n_class1"])
