@@ -191,3 +191,10 @@ def test_training_from_csv_files(spark, small_dir):
     assert 0.0 <= metrics["f1"] <= 1.0
     assert forest_model.load(f"{run}/model") is not None
     assert spark.read.text(f"{run}/sample").count() == min(100, metrics["n_class1"])
+
+
+def test_training_is_repeatable(spark, sf_dir, trained):
+    again = training.train(spark, read_table(spark, sf_dir, "txn_log"))
+    a = forest_model.forest_node_table(spark, trained.model, new_run_dir(spark, "forest-a"))
+    b = forest_model.forest_node_table(spark, again.model, new_run_dir(spark, "forest-b"))
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
