@@ -261,6 +261,25 @@ def resend_counts(messages: DataFrame) -> DataFrame:
     )
 
 
+def _per_sender_step(txn: DataFrame) -> DataFrame:
+    """Rows, frauds, labelled rows and clean amount per (sender, step)."""
+    amount = F.col("amount")
+    return (
+        txn.where(F.col("step").isNotNull())
+        .groupBy("nameOrig", "step")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            _count(F.col("isFraud") == 1).alias("n_fraud"),
+            _count(F.col("isFraud").isin(0, 1)).alias("n_labelled"),
+            F.coalesce(F.sum(F.when(~is_bad_number(amount), amount)), F.lit(0.0)).alias("amount"),
+        )
+    )
+
+
+def _rolling(span: int) -> Window:
+    return Window.partitionBy("nameOrig").orderBy("step").rangeBetween(-(span - 1), 0)
+
+
 def sender_velocity(txn: DataFrame, span: int = 24) -> DataFrame:
     """Per sender and step: transactions and clean amount in that step, and
     over the ``span`` steps ending at it (a rolling day for hourly steps).
@@ -271,17 +290,8 @@ def sender_velocity(txn: DataFrame, span: int = 24) -> DataFrame:
     window partition bounded by the number of steps, not by its rows.
     Rows without a step cannot be placed in time and are left out.
     """
-    amount = F.col("amount")
-    per_step = (
-        txn.where(F.col("step").isNotNull())
-        .groupBy("nameOrig", "step")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.coalesce(F.sum(F.when(~is_bad_number(amount), amount)), F.lit(0.0)).alias("amount"),
-        )
-    )
-    rolling = Window.partitionBy("nameOrig").orderBy("step").rangeBetween(-(span - 1), 0)
-    return per_step.select(
+    rolling = _rolling(span)
+    return _per_sender_step(txn).select(
         "nameOrig",
         "step",
         "n",
@@ -289,3 +299,22 @@ def sender_velocity(txn: DataFrame, span: int = 24) -> DataFrame:
         F.sum("n").over(rolling).alias("n_window"),
         F.sum("amount").over(rolling).alias("amount_window"),
     )
+
+
+def velocity_fraud_rate(txn: DataFrame, span: int = 24) -> DataFrame:
+    """Fraud rate by sender velocity band.
+
+    A transaction's velocity is its sender's transaction count over the
+    ``span`` steps ending at its step; bands are powers of two (1, 2-3, 4-7,
+    ...), labelled by their lower bound. Built on the same (sender, step)
+    pre-aggregates as :func:`sender_velocity`, so no raw rows are joined or
+    windowed.
+    """
+    per_step = _per_sender_step(txn).withColumn("velocity", F.sum("n").over(_rolling(span)))
+    # Highest power of two not above the velocity, from its bit length (exact).
+    band = F.pow(F.lit(2.0), F.length(F.bin(F.col("velocity"))) - 1).cast("long")
+    return per_step.groupBy(band.alias("velocity_band")).agg(
+        F.sum("n").alias("n"),
+        F.sum("n_fraud").alias("n_fraud"),
+        F.when(F.sum("n_labelled") > 0, F.sum("n_fraud") / F.sum("n_labelled")).alias("fraud_rate"),
+    )

@@ -48,6 +48,11 @@ def sender_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.sender_velocity(_txn(spark, base_dir))
 
 
+def velocity_fraud_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fraud rate by the sender's 24-hour transaction count, in power-of-two bands."""
+    return reports.velocity_fraud_rate(_txn(spark, base_dir))
+
+
 def confusion_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per (isFraud, isFlaggedFraud) pair, the flag read as a prediction."""
     return metrics.confusion_counts(_txn(spark, base_dir), "isFraud", "isFlaggedFraud")
