@@ -200,6 +200,21 @@ def out_of_range_features(decoded: DataFrame, lo: Sequence[float], hi: Sequence[
     return wide.select(F.inline(rows))
 
 
+def utc_day(ts: str | Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(t) / F.lit(DAY_MICROS)).cast("int"))
+
+
+def score_by_day(scored: DataFrame, ts: str = "broker_ts") -> DataFrame:
+    """Scored rows, predicted frauds and mean probability per UTC day."""
+    return scored.groupBy(utc_day(ts).alias("day")).agg(
+        F.count(F.lit(1)).alias("n"),
+        _count(F.col("fraud_prediction") == 1.0).alias("n_predicted"),
+        F.avg("fraud_probability").alias("mean_probability"),
+    )
+
+
 def late_message_counts(decoded: DataFrame, ts: str = "broker_ts") -> DataFrame:
     """Per UTC arrival day: decodable messages, late ones and the largest lag.
 
@@ -209,7 +224,7 @@ def late_message_counts(decoded: DataFrame, ts: str = "broker_ts") -> DataFrame:
     micros = F.unix_micros(F.col(ts))
     arrival_step = F.floor((micros - F.lit(MONTH_START_MICROS)) / F.lit(HOUR_MICROS)) + 1
     lag = (arrival_step - F.col("step")).cast("long")
-    day = F.date_from_unix_date(F.floor(micros / F.lit(DAY_MICROS)).cast("int"))
+    day = utc_day(ts)
     return (
         decoded.where(F.col("step").isNotNull())
         .select(day.alias("day"), lag.alias("lag"))

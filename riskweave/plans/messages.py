@@ -77,6 +77,14 @@ def scored_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored_model(spark, base_dir).score(features, keep=["msg_id", "type", "amount"])
 
 
+def score_by_arrival_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC arrival day: scored messages, predicted frauds and mean
+    probability from the stored model, to watch the stream's scores drift."""
+    decoded = messages.decode_messages(_messages(spark, base_dir), keep=("msg_id", "broker_ts"))
+    scored = stored_model(spark, base_dir).score(serving_features(decoded), keep=["msg_id", "broker_ts"])
+    return reports.score_by_day(scored)
+
+
 def encode_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """The output record of every scorable message."""
     return messages.encode_predictions(scored_messages(spark, base_dir))
