@@ -1,7 +1,7 @@
 """Command-line entry points for the three programs.
 
     python -m riskweave train  --history PATH [--csv] --model DIR --sample DIR
-    python -m riskweave score  --model DIR --bootstrap HOST:PORT --input-topic T
+    python -m riskweave score  (--model DIR | --model-tables DIR) --bootstrap HOST:PORT --input-topic T
                                --output-topic T --checkpoint DIR [--quarantine DIR]
                                [--starting-offsets latest|earliest]
     python -m riskweave replay --lines PATH --output DIR
@@ -33,7 +33,9 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--sample", required=True, help="folder for the fraud sample as JSON lines")
 
     score = sub.add_parser("score", help="score the input topic into the output topic until stopped")
-    score.add_argument("--model", required=True)
+    which = score.add_mutually_exclusive_group(required=True)
+    which.add_argument("--model", help="folder of a model saved by the train command")
+    which.add_argument("--model-tables", help="folder holding model_params and forest_nodes tables")
     score.add_argument("--bootstrap", required=True)
     score.add_argument("--input-topic", required=True)
     score.add_argument("--output-topic", required=True)
@@ -64,7 +66,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         from riskweave.operators import model as forest_model
         from riskweave.streaming.jobs import start_kafka_scoring
 
-        model = forest_model.load(args.model)
+        if args.model:
+            model = forest_model.load(args.model)
+        else:
+            from riskweave.plans.scoring import stored_model
+
+            model = stored_model(spark, args.model_tables)
         queries = start_kafka_scoring(
             spark,
             model,
