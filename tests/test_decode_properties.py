@@ -78,3 +78,49 @@ def test_decoding_matches_the_rules(spark, objs):
         want = expected(o)
         for f in WIRE_FIELDS:
             assert same(got[i][f], want[f]), (o, f, got[i][f], want[f])
+
+
+def _strict_reason(line):
+    """Plain-Python classification: blank, not_object, invalid or None (accepted)."""
+    text = line[1:] if line.startswith("\ufeff") else line
+    text = text.strip(" \t\n\r\x0b\x0c")
+    if not text:
+        return "blank"
+
+    def reject(token):
+        raise ValueError(token)
+
+    try:
+        value = json.loads(text, parse_constant=reject)
+    except ValueError:
+        return "invalid"
+    return None if isinstance(value, dict) else "not_object"
+
+
+json_values = st.recursive(
+    st.one_of(st.none(), st.booleans(), st.integers(-10**6, 10**6), st.text(alphabet="ab ", max_size=3),
+              st.floats(allow_nan=False, allow_infinity=False, width=32)),
+    lambda inner: st.one_of(st.lists(inner, max_size=3), st.dictionaries(st.text(alphabet="xyz", max_size=2), inner, max_size=3)),
+    max_leaves=6,
+)
+
+
+@st.composite
+def lines(draw):
+    text = json.dumps(draw(json_values))
+    tail = draw(st.sampled_from(["", "", " x", "]", "}", ",0", " {}", "\r", "  "]))
+    head = draw(st.sampled_from(["", "", " ", "\ufeff", "NaN"]))
+    if draw(st.booleans()):
+        text = text[: draw(st.integers(0, max(0, len(text) - 1)))]
+    return head + text + tail
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(lines(), min_size=30, max_size=60))
+def test_line_reasons_match_strict_json(spark, texts):
+    from riskweave.functions.json_codec import json_line_reason, normalize_json_text
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, line string")
+    got = {r["i"]: r["reason"] for r in df.select("i", json_line_reason(normalize_json_text("line")).alias("reason")).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == _strict_reason(t), repr(t)
