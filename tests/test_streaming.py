@@ -98,3 +98,18 @@ def test_output_records_carry_value_only(spark, sf_dir):
 
     scored = jobs.score_stream(message_stream(spark, sf_dir), stored_model(spark, sf_dir), keep=("partition_no", "msg_offset"))
     assert jobs.output_records(scored, keep=()).columns == ["value"]
+
+
+def test_replay_stream_restart_sends_nothing_twice(spark, sf_dir):
+    from riskweave.plans.replay import replay_messages
+    from riskweave.plans.streams import line_stream
+
+    run = new_run_dir(spark, "replay-restart-test")
+    for _ in range(2):
+        jobs.run_available(replay_messages(line_stream(spark, sf_dir)), f"{run}/out", f"{run}/ckpt")
+    out = spark.read.parquet(f"{run}/out")
+    assert out.count() == out.select("line_id").distinct().count()
+    lines = read_table(spark, sf_dir, "replay_lines")
+    from riskweave.sources.jsonl import classify_lines
+
+    assert out.count() == classify_lines(lines).where(F.col("reason").isNull()).count()
