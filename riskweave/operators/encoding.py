@@ -3,8 +3,7 @@ encoding, vector assembly and min-max scaling.
 
 Fitting a stage is an aggregation (category counts, slot minima and maxima)
 whose result is a handful of numbers per slot; applying a fitted stage is a
-projection of built-in expressions, so scoring runs narrow, without a
-shuffle and without Python.
+projection of built-in expressions: narrow, no shuffle, no Python.
 """
 
 from __future__ import annotations
