@@ -333,3 +333,23 @@ def velocity_fraud_rate(txn: DataFrame, span: int = 24) -> DataFrame:
         F.sum("n_fraud").alias("n_fraud"),
         F.when(F.sum("n_labelled") > 0, F.sum("n_fraud") / F.sum("n_labelled")).alias("fraud_rate"),
     )
+
+
+def top_fraud_recipients(txn: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` recipients receiving the most frauds (ties by name, a null
+    name last): candidates for mule accounts.
+
+    Counts are combined per recipient on the map side; the top-k then runs
+    as a per-partition top-k merged once, so nothing is sorted globally.
+    """
+    per_recipient = txn.groupBy("nameDest").agg(
+        _count(F.col("isFraud") == 1).alias("n_fraud"),
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(F.when((F.col("isFraud") == 1) & ~is_bad_number("amount"), F.col("amount"))), F.lit(0.0)).alias(
+            "fraud_amount"
+        ),
+    )
+    ranked = per_recipient.where(F.col("n_fraud") > 0).orderBy(
+        F.col("n_fraud").desc(), F.col("nameDest").asc_nulls_last()
+    )
+    return ranked.limit(k).select("nameDest", "n", "n_fraud", "fraud_amount")

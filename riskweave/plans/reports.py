@@ -53,6 +53,11 @@ def velocity_fraud_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.velocity_fraud_rate(_txn(spark, base_dir))
 
 
+def top_fraud_recipients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 recipients receiving the most frauds, with their fraud money."""
+    return reports.top_fraud_recipients(_txn(spark, base_dir), 20)
+
+
 def confusion_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per (isFraud, isFlaggedFraud) pair, the flag read as a prediction."""
     return metrics.confusion_counts(_txn(spark, base_dir), "isFraud", "isFlaggedFraud")
