@@ -105,11 +105,11 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
     """Pairs ``a`` < ``b`` of texts that share bands; their number grows with the
     texts, not with the square of a bucket."""
     n = SLOTS // BAND_SLOTS
-    placed = sketches.where(F.size("bands") > 0).select("doc_id", "bands", F.posexplode("bands").alias("band", "key"))
+    placed = sketches.select("doc_id", F.posexplode("bands").alias("band", "key"))
     sizes = placed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     shared = stored(placed.join(sizes, "key"), "near-buckets")
-    popular = shared.groupBy("doc_id").agg(F.sum("size").alias("shared"))
-    members = shared.select("key", "doc_id", "bands").join(popular, "doc_id")
+    popular = shared.groupBy("doc_id").agg(F.sum("size").alias("shared")).join(sketches, "doc_id")
+    members = stored(shared.select("key", "band", "doc_id").join(popular, "doc_id"), "near-members")
     hubs = members.groupBy("key").agg(F.max(F.struct("shared", (-F.col("doc_id")).alias("first"), "bands")).alias("hub"))
     to_hub = (
         members.join(hubs, "key")
@@ -117,7 +117,7 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
         .select(F.col("doc_id").alias("a"), (-F.col("hub.first")).alias("b"))
     )
     following = [F.get("bands", (F.col("band") + k) % n).alias(f"next{k}") for k in (1, 2, 3)]
-    ordered = shared.select("key", *following, "doc_id", "bands")
+    ordered = members.select("key", *following, "doc_id", "bands")
     beside = compare_neighbours(ordered, ["key", "next1", "next2", "next3", "doc_id"], _close, "a long, b long")
     return to_hub.unionByName(beside).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -137,7 +137,8 @@ def near_duplicates(documents: DataFrame, min_similarity: float = MIN_SIMILARITY
     texts = stored(sketches.groupBy("digest").agg(F.min(F.struct("doc_id", "bands")).alias("one")).select("digest", "one.*"), "near-texts")
     pairs = stored(candidate_pairs(texts.select("doc_id", "bands")), "near-candidates")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    compared = stored(known.join(wanted, "doc_id").groupBy("doc_id").agg(F.min(F.lower("text")).alias("text")), "near-compared")
+    # The wanted ids grow with the corpus, so they are joined, never broadcast.
+    compared = stored(known.join(wanted.hint("merge"), "doc_id").groupBy("doc_id").agg(F.min(F.lower("text")).alias("text")), "near-compared")
     left, right = (compared.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
     alike = F.arrow_udf(_similarities, "double").asNondeterministic()("text_a", "text_b")
     links = pairs.join(left, "a").join(right, "b").select("a", "b", alike.alias("similarity")).where(F.col("similarity") >= min_similarity)
