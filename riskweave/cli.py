@@ -4,7 +4,8 @@
     python -m riskweave score  (--model DIR | --model-tables DIR) --bootstrap HOST:PORT --input-topic T
                                --output-topic T --checkpoint DIR [--quarantine DIR]
                                [--starting-offsets latest|earliest]
-    python -m riskweave replay --lines PATH --output DIR
+                               [--source-option NAME=VALUE] [--sink-option NAME=VALUE]
+    python -m riskweave replay --lines PATH --output DIR [--bootstrap HOST:PORT --topic T] [--sink-option NAME=VALUE]
 
 Each gets (or creates) the Spark session from the environment, so cluster
 settings come from spark-submit; every path and broker is an argument.
@@ -22,6 +23,13 @@ from pyspark.sql import SparkSession
 from riskweave.schemas import LABELLED_SCHEMA
 
 
+def _option(text: str) -> tuple[str, str]:
+    name, found, value = text.partition("=")
+    if not found:
+        raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskweave")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -42,10 +50,15 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--checkpoint", required=True)
     score.add_argument("--quarantine", default=None, help="folder for unscorable messages")
     score.add_argument("--starting-offsets", default="latest", choices=["latest", "earliest"])
+    score.add_argument("--source-option", action="append", default=[], type=_option, help="NAME=VALUE for the input connector")
+    score.add_argument("--sink-option", action="append", default=[], type=_option, help="NAME=VALUE for the output connector")
 
     replay = sub.add_parser("replay", help="publish exported JSON lines as messages")
     replay.add_argument("--lines", required=True, help="JSON-lines files")
     replay.add_argument("--output", required=True, help="message folder to write")
+    replay.add_argument("--bootstrap", help="also publish to a topic of this broker")
+    replay.add_argument("--topic")
+    replay.add_argument("--sink-option", action="append", default=[], type=_option)
     return parser
 
 
@@ -81,6 +94,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             args.checkpoint,
             quarantine_path=args.quarantine,
             starting_offsets=args.starting_offsets,
+            source_options=dict(args.source_option),
+            sink_options=dict(args.sink_option),
         )
         spark.streams.awaitAnyTermination()
         return 0 if all(q.exception() is None for q in queries) else 1
@@ -88,6 +103,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     from riskweave.sources.jsonl import read_json_lines
 
     result = replay_to_folder(read_json_lines(spark, args.lines), args.output, keep=("file_name",))
+    if args.bootstrap:
+        from riskweave.sources.topics import publish_to_kafka
+
+        publish_to_kafka(result.published.select("value"), args.bootstrap, args.topic, **dict(args.sink_option))
     print(json.dumps({"published": result.published.count(), "skipped": result.skipped}))
     return 0
 

@@ -1,33 +1 @@
-"""Column expressions: built-in Spark functions only, so they stay in codegen."""
-
-from riskweave.functions.features import (
-    bad_number_count,
-    first_bad_number,
-    from_to,
-    has_bad_number,
-    hour_of_day,
-    is_bad_number,
-    label_of,
-)
-from riskweave.functions.hashing import unit_hash
-from riskweave.functions.json_codec import (
-    decode_object,
-    json_line_reason,
-    normalize_json_text,
-    record_to_json,
-)
-
-__all__ = [
-    "bad_number_count",
-    "decode_object",
-    "first_bad_number",
-    "from_to",
-    "has_bad_number",
-    "hour_of_day",
-    "is_bad_number",
-    "json_line_reason",
-    "label_of",
-    "normalize_json_text",
-    "record_to_json",
-    "unit_hash",
-]
+"""Column expressions."""

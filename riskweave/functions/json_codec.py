@@ -4,10 +4,9 @@ Decoding follows Spark's permissive reader: a wrongly typed field is null on
 its own, names are case-sensitive, unknown fields are ignored and the NaN
 token is a number. On top of that, a text is accepted only when it holds
 exactly one JSON object: Spark's reader ignores whatever follows the first
-value, so the text is parsed as the array ``[text,{}]``, which holds exactly
-two elements only when the text is one complete value (trailing text, a
-second value or an early closing bracket all change the count). That is
-still one parse per record.
+value, so the text is parsed as an array that ends with a sentinel object. Only
+a text that is one complete value leaves the sentinel as the second element.
+That is still one parse per record.
 """
 
 from __future__ import annotations
@@ -16,7 +15,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskweave.operators.layout import spread
+# Closes every parsed array; as a field name it cannot come from a wire record.
+_END = "__end_of_text__"
+_STRICT = {"allowSingleQuotes": "false"}
+# Texts that Spark would read as a non-finite number even between quotes.
+_NON_FINITE = r"[+-]?(?:NaN|Infinity|INF)"
 
 # A byte-order mark at the start of a line, then white space at either end.
 _BOM = "\ufeff"
@@ -30,20 +33,25 @@ def normalize_json_text(text: str | Column) -> Column:
 
 
 def wrap_as_array(text: str | Column, schema: T.StructType) -> Column:
-    """Parse ``[text,{}]`` as an array of ``schema`` structs: one parse per text.
+    """Parse the text and a sentinel as an array of ``schema`` structs: one parse per text.
 
-    The array holds exactly two elements (the decoded object, then an empty
-    one) when the text is one JSON object and nothing else.
+    A quoted number is not a number: quoted non-finite values of double fields
+    are made null first, which Spark's reader would otherwise accept.
     """
     t = F.col(text) if isinstance(text, str) else text
-    return F.from_json(F.concat(F.lit("["), t, F.lit(",{}]")), T.ArrayType(schema))
+    doubles = "|".join(f.name for f in schema.fields if isinstance(f.dataType, T.DoubleType))
+    if doubles:
+        t = F.regexp_replace(t, rf'([{{,]\s*"(?:{doubles})"\s*:\s*)"{_NON_FINITE}"', "$1null")
+    closed = T.StructType([*schema.fields, T.StructField(_END, T.IntegerType())])
+    return F.from_json(F.concat(F.lit("["), t, F.lit(f',{{"{_END}":1}}]')), T.ArrayType(closed), _STRICT)
 
 
 def single_object(text: str | Column, wrapped: str | Column) -> Column:
     """The decoded struct when ``text`` held exactly one object, else null."""
     t = F.col(text) if isinstance(text, str) else text
     w = F.col(wrapped) if isinstance(wrapped, str) else wrapped
-    return F.when(t.startswith("{") & t.endswith("}") & (F.size(w) == 2), w[0])
+    whole = (F.size(w) == 2) & (F.get(w, F.lit(1))[_END] == 1)
+    return F.when(t.startswith("{") & t.endswith("}") & whole, F.get(w, F.lit(0)).dropFields(_END))
 
 
 def empty_struct(schema: T.StructType) -> Column:
@@ -68,7 +76,7 @@ def decode_column(df, text: Column, schema: T.StructType, keep, name: str = "_de
     struct is flattened with a generator, which later filters cannot
     duplicate, so each row is parsed exactly once.
     """
-    staged = spread(df).select(*keep, normalize_json_text(text).alias("_text"))
+    staged = df.select(*keep, normalize_json_text(text).alias("_text"))
     staged = staged.select(*keep, "_text", wrap_as_array("_text", schema).alias("_wrapped"))
     decoded = F.coalesce(single_object("_text", "_wrapped"), empty_struct(schema))
     return staged.select(*keep, F.inline(F.array(decoded)))
@@ -83,17 +91,18 @@ def json_line_reason(text: str | Column) -> Column:
     object followed by other text.
     """
     t = F.col(text) if isinstance(text, str) else text
-    objects = F.from_json(
-        F.concat(F.lit("["), t, F.lit(",{}]")), T.ArrayType(T.MapType(T.StringType(), T.StringType()))
+    end = f'{{"{_END}":"1"}}'
+    objects = F.from_json(F.concat(F.lit("["), t, F.lit(f",{end}]")), T.ArrayType(T.MapType(T.StringType(), T.StringType())), _STRICT)
+    is_object = t.startswith("{") & t.endswith("}") & (F.size(objects) == 2) & (F.get(objects, F.lit(1))[_END] == "1")
+    # Any one complete value, followed by our own text.
+    values = F.from_json(
+        F.concat(F.lit("["), t, F.lit(f',"{_END}"]')), T.ArrayType(T.StringType()), _STRICT | {"allowNonNumericNumbers": "false"}
     )
-    is_object = t.startswith("{") & t.endswith("}") & (F.size(objects) == 2)
-    # One complete value followed by our own ",0" must give exactly two
-    # elements; trailing text or an early closing bracket breaks that.
-    pair = F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]")))
+    is_value = (F.size(values) == 2) & (F.get(values, F.lit(1)) == _END)
     return (
         F.when(t.isNull() | (t == ""), F.lit("blank"))
         .when(is_object, F.lit(None).cast("string"))
-        .when(~t.startswith("{") & (F.coalesce(pair, F.lit(0)) == 2), F.lit("not_object"))
+        .when(~t.startswith("{") & F.coalesce(is_value, F.lit(False)), F.lit("not_object"))
         .otherwise(F.lit("invalid"))
     )
 

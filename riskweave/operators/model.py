@@ -31,7 +31,7 @@ class ForestSettings:
 
 
 def build_pipeline(settings: ForestSettings = ForestSettings()) -> Pipeline:
-    """The unfitted seven-stage pipeline."""
+    """The unfitted five-stage pipeline."""
     indexer = StringIndexer(
         inputCols=list(CATEGORICAL_FEATURES),
         outputCols=[f"{c}_index" for c in CATEGORICAL_FEATURES],

@@ -276,12 +276,14 @@ def resend_counts(messages: DataFrame) -> DataFrame:
     )
 
 
+_PLACED = "nameOrig is not null and step is not null"
+
+
 def _per_sender_step(txn: DataFrame) -> DataFrame:
     """Rows, frauds, labelled rows and clean amount per (sender, step)."""
     amount = F.col("amount")
     return (
-        txn.where(F.col("step").isNotNull())
-        .groupBy("nameOrig", "step")
+        txn.groupBy("nameOrig", "step")
         .agg(
             F.count(F.lit(1)).alias("n"),
             _count(F.col("isFraud") == 1).alias("n_fraud"),
@@ -303,10 +305,11 @@ def sender_velocity(txn: DataFrame, span: int = 24) -> DataFrame:
     aggregation; the range window then runs over at most one row per step
     of each sender, so even a sender holding a third of all rows gives a
     window partition bounded by the number of steps, not by its rows.
-    Rows without a step cannot be placed in time and are left out.
+    Rows without a sender or a step belong to no account's history and are
+    left out.
     """
     rolling = _rolling(span)
-    return _per_sender_step(txn).select(
+    return _per_sender_step(txn.where(_PLACED)).select(
         "nameOrig",
         "step",
         "n",
@@ -321,11 +324,13 @@ def velocity_fraud_rate(txn: DataFrame, span: int = 24) -> DataFrame:
 
     A transaction's velocity is its sender's transaction count over the
     ``span`` steps ending at its step; bands are powers of two (1, 2-3, 4-7,
-    ...), labelled by their lower bound. Built on the same (sender, step)
+    ...), labelled by their lower bound. Rows without a sender or a step have
+    no velocity and form the null band, so the bands add up to the table. Built on the same (sender, step)
     pre-aggregates as :func:`sender_velocity`, so no raw rows are joined or
     windowed.
     """
-    per_step = _per_sender_step(txn).withColumn("velocity", F.sum("n").over(_rolling(span)))
+    unplaced = _per_sender_step(txn.where(f"not ({_PLACED})")).withColumn("velocity", F.lit(None).cast("long"))
+    per_step = _per_sender_step(txn.where(_PLACED)).withColumn("velocity", F.sum("n").over(_rolling(span))).unionByName(unplaced)
     # Highest power of two not above the velocity, from its bit length (exact).
     band = F.pow(F.lit(2.0), F.length(F.bin(F.col("velocity"))) - 1).cast("long")
     return per_step.groupBy(band.alias("velocity_band")).agg(
@@ -336,13 +341,13 @@ def velocity_fraud_rate(txn: DataFrame, span: int = 24) -> DataFrame:
 
 
 def top_fraud_recipients(txn: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` recipients receiving the most frauds (ties by name, a null
-    name last): candidates for mule accounts.
+    """The ``k`` recipients receiving the most frauds (ties by name):
+    candidates for mule accounts. Rows without a recipient name no account.
 
     Counts are combined per recipient on the map side; the top-k then runs
     as a per-partition top-k merged once, so nothing is sorted globally.
     """
-    per_recipient = txn.groupBy("nameDest").agg(
+    per_recipient = txn.where(F.col("nameDest").isNotNull()).groupBy("nameDest").agg(
         _count(F.col("isFraud") == 1).alias("n_fraud"),
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum(F.when((F.col("isFraud") == 1) & ~is_bad_number("amount"), F.col("amount"))), F.lit(0.0)).alias(
@@ -350,6 +355,6 @@ def top_fraud_recipients(txn: DataFrame, k: int = 20) -> DataFrame:
         ),
     )
     ranked = per_recipient.where(F.col("n_fraud") > 0).orderBy(
-        F.col("n_fraud").desc(), F.col("nameDest").asc_nulls_last()
+        F.col("n_fraud").desc(), F.col("nameDest")
     )
     return ranked.limit(k).select("nameDest", "n", "n_fraud", "fraud_amount")

@@ -2,7 +2,7 @@
 WITH per_step AS (
   SELECT nameOrig, step, count(*) AS n,
          coalesce(sum(amount) FILTER (WHERE amount IS NOT NULL AND CAST(amount AS VARCHAR) NOT IN ('nan', '-nan')), 0.0) AS amount
-  FROM txn_log WHERE step IS NOT NULL GROUP BY nameOrig, step
+  FROM txn_log WHERE step IS NOT NULL AND nameOrig IS NOT NULL GROUP BY nameOrig, step
 )
 SELECT nameOrig, step, n, amount,
        sum(n) OVER w AS n_window,

@@ -3,9 +3,10 @@ WITH per_step AS (
   SELECT nameOrig, step, count(*) AS n,
          count(*) FILTER (WHERE isFraud = 1) AS n_fraud,
          count(*) FILTER (WHERE isFraud IN (0, 1)) AS n_labelled
-  FROM txn_log WHERE step IS NOT NULL GROUP BY nameOrig, step
+  FROM txn_log GROUP BY nameOrig, step
 ), v AS (
-  SELECT *, sum(n) OVER (PARTITION BY nameOrig ORDER BY step RANGE BETWEEN 23 PRECEDING AND CURRENT ROW) AS velocity
+  SELECT *, CASE WHEN nameOrig IS NOT NULL AND step IS NOT NULL THEN
+         sum(n) OVER (PARTITION BY nameOrig ORDER BY step RANGE BETWEEN 23 PRECEDING AND CURRENT ROW) END AS velocity
   FROM per_step
 )
 SELECT CAST(1 AS BIGINT) << (length(bin(velocity)) - 1) AS velocity_band,

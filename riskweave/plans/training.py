@@ -37,6 +37,8 @@ TRAIN_SHARE = 0.8
 # Rows per partition of the balanced training set; sets the fixed layout
 # the fit reads, so partitions stay a few hundred MB at any input size.
 ROWS_PER_FIT_PARTITION = 1_000_000
+# The seeded fit draws per partition, so the count must not follow the cluster.
+MIN_FIT_PARTITIONS = 8
 
 
 @dataclass
@@ -56,14 +58,6 @@ class TrainingRun:
         return self.split.where(F.col("part") == "test")
 
 
-def _cores(spark: SparkSession) -> int:
-    """The cluster's default parallelism: the smallest useful fit layout."""
-    try:
-        return spark.sparkContext.defaultParallelism
-    except NotImplementedError:
-        return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def balanced_split(labelled: DataFrame, counts: sampling.ClassCounts, repeatable: bool = True, seed: int = SEED) -> DataFrame:
     """Balanced rows with a ``part`` column: keyed-hash forms when
     ``repeatable``, else Spark's seeded sampling."""
@@ -96,7 +90,7 @@ def train(
     # The balanced set holds about n1 + min(n0, n1) rows; the counts are
     # deterministic, so the layout (and with it the seeded forest) repeats.
     expected = counts.n1 + min(counts.n0, counts.n1)
-    n_parts = partitions or max(_cores(spark), -(-expected // ROWS_PER_FIT_PARTITION))
+    n_parts = partitions or max(MIN_FIT_PARTITIONS, -(-expected // ROWS_PER_FIT_PARTITION))
     split = fit_layout(balanced_split(labelled, counts, repeatable, settings.seed), n_parts).checkpoint(eager=True)
     # One small aggregate gives both part sizes and the training classes.
     cells = {

@@ -10,7 +10,16 @@ from riskweave.schemas import LABELLED_SCHEMA
 
 
 def write_labelled_csv(df: DataFrame, path: str) -> None:
-    """Write rows as CSV with a header; nulls as empty fields, overwriting."""
+    """Write rows as CSV with a header, overwriting; nulls as empty fields,
+    empty texts as a pair of quotes.
+
+    A text with a line break stops the job: files with such texts could not be
+    split, and large ones are read in parts.
+    """
+    for name, kind in df.dtypes:
+        if kind == "string":
+            broken = F.raise_error(F.lit(f"column {name} holds a line break, which CSV history cannot carry"))
+            df = df.withColumn(name, F.when(F.col(name).rlike(r"[\r\n]"), broken.cast("string")).otherwise(F.col(name)))
     (
         df.write.mode("overwrite")
         .option("header", True)
@@ -35,7 +44,8 @@ def read_labelled_csv(
     """
     reader = (
         spark.read.option("header", True)
-        .option("nullValue", "")
+        .option("nullValue", "\u0001")  # never written; an empty field is null by itself
+        .option("emptyValue", "")
         .option("nanValue", "NaN")
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)

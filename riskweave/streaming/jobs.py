@@ -130,6 +130,8 @@ def start_kafka_scoring(
     checkpoint: str,
     quarantine_path: str | None = None,
     starting_offsets: str = "latest",
+    source_options: dict[str, str] | None = None,
+    sink_options: dict[str, str] | None = None,
 ) -> list[StreamingQuery]:
     """The scoring job on a broker: input topic in, one JSON value per
     scorable message out, running until stopped.
@@ -137,14 +139,16 @@ def start_kafka_scoring(
     The model is loaded by the caller once, before the start. With
     ``quarantine_path`` a second query on the same source writes the
     unscorable messages, with reason and raw bytes, under its own checkpoint.
-    ``starting_offsets`` applies to the first start only.
+    ``starting_offsets`` applies to the first start only. The two option
+    dictionaries go to the connector as they are, such as security settings or
+    ``maxOffsetsPerTrigger``, which bounds a batch when starting at earliest.
     """
     from riskweave.sources.topics import kafka_writer, read_kafka_stream
 
-    messages = read_kafka_stream(spark, bootstrap_servers, input_topic, starting_offsets)
+    messages = read_kafka_stream(spark, bootstrap_servers, input_topic, starting_offsets, **(source_options or {}))
     position = ("partition_no", "msg_offset")
     records = output_records(score_stream(messages, model, keep=position), keep=())
-    queries = [kafka_writer(records, bootstrap_servers, output_topic, f"{checkpoint}/scored").start()]
+    queries = [kafka_writer(records, bootstrap_servers, output_topic, f"{checkpoint}/scored", **(sink_options or {})).start()]
     if quarantine_path:
         side = quarantine_stream(messages, keep=position)
         queries.append(start(side, quarantine_path, f"{checkpoint}/quarantine"))

@@ -50,7 +50,7 @@ def expected(obj):
             elif isinstance(v, (int, float)):
                 out[f] = float(v)
             else:
-                out[f] = float("nan") if v == "NaN" else None
+                out[f] = None  # a quoted number is no number
         else:
             if v is None:
                 out[f] = None
