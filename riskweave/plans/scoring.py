@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.functions.features import from_to
-from riskweave.operators import reports
+from riskweave.operators import metrics, reports
 from riskweave.operators.forest import FrozenModel
 from riskweave.sources.tables import read_table
 
 
-def stored_model(spark: SparkSession, base_dir: str) -> FrozenModel:
-    """The fitted model held in the ``model_params`` and ``forest_nodes`` tables."""
-    return FrozenModel.from_tables(read_table(spark, base_dir, "model_params"), read_table(spark, base_dir, "forest_nodes"))
+def stored_model(spark: SparkSession, base_dir: str, forest: str = "forest_nodes") -> FrozenModel:
+    """The fitted feature stages of ``model_params`` with a stored forest;
+    ``live_forest`` is the one now in service."""
+    return FrozenModel.from_tables(read_table(spark, base_dir, "model_params"), read_table(spark, base_dir, forest))
 
 
 def scored_history(spark: SparkSession, base_dir: str, keep: tuple = ("txn_id",)) -> DataFrame:
@@ -40,3 +41,9 @@ def model_vs_flag_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     and sender-recipient kind."""
     scored = scored_history(spark, base_dir, keep=("txn_id", "type", from_to().alias("fromTo"), "isFlaggedFraud"))
     return reports.model_flag_agreement(scored)
+
+
+def choose_alert_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The probability of the live model from which alerts pay off best, at the real fraud rate."""
+    scored = stored_model(spark, base_dir, "live_forest").score(read_table(spark, base_dir, "txn_log"), keep=["isFraud"])
+    return metrics.best_threshold(scored, "isFraud", "fraud_probability")

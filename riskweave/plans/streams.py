@@ -9,21 +9,28 @@ sink's contents. A deployment runs the same jobs on Kafka with
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskweave.operators import model as forest_model
-from riskweave.plans.replay import replay_messages
+from riskweave.plans.replay import replay_messages, replay_to_folder
 from riskweave.plans.scoring import stored_model
 from riskweave.plans.training import train
 from riskweave.functions.json_codec import record_to_json
 from riskweave.schemas import MESSAGE_SCHEMA, OUTPUT_FIELDS, WIRE_FIELDS
 from riskweave.session import new_run_dir
 from riskweave.sources.tables import read_table, table_stream_path
+from riskweave.sources.topics import read_message_folder_stream
 from riskweave.streaming import jobs
 from riskweave.operators.forest import FrozenModel
 
 
+log = logging.getLogger(__name__)
+
+
 def message_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored message log as a stream source."""
     return spark.readStream.schema(MESSAGE_SCHEMA).parquet(table_stream_path(base_dir, "wire_messages"))
@@ -114,3 +121,30 @@ def score_stream_trained_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_replay_to_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish exported lines as messages as they arrive; bad lines are skipped."""
     return _run(spark, replay_messages(line_stream(spark, base_dir)), "replay").select("line_id", "value")
+
+
+def replay_and_score(
+    spark: SparkSession,
+    base_dir: str,
+    starting: str = "earliest",
+    max_files_per_trigger: int | None = None,
+    source_options: dict[str, str] | None = None,
+    sink_options: dict[str, str] | None = None,
+) -> DataFrame:
+    """The whole demonstration: publish the exported lines to an input topic,
+    score that topic with the live model, write JSON records to the output topic.
+
+    Both topics are message folders. Lines that are not one JSON object never
+    reach the input; their number is logged. ``max_files_per_trigger`` bounds a batch.
+    """
+    run = new_run_dir(spark, "replay-and-score")
+    numbered = read_table(spark, base_dir, "replay_lines").withColumns(
+        {"partition_no": F.spark_partition_id(), "msg_offset": F.monotonically_increasing_id()}
+    )
+    replayed = replay_to_folder(numbered, f"{run}/input", keep=("partition_no", "msg_offset"))
+    log.info("published the accepted lines and skipped %d", replayed.skipped)
+    topic = read_message_folder_stream(spark, f"{run}/input", max_files_per_trigger, **(source_options or {}))
+    messages = jobs.from_position(topic, replayed.published, f"{run}/position", starting)
+    scored = scored_with_values(messages, stored_model(spark, base_dir, "live_forest"))
+    jobs.run_available(scored.select("value", *OUTPUT_FIELDS), f"{run}/output", f"{run}/checkpoint", options=sink_options)
+    return spark.read.parquet(f"{run}/output").select(*OUTPUT_FIELDS)

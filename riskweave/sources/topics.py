@@ -61,14 +61,14 @@ def publish_to_kafka(df: DataFrame, bootstrap_servers: str, topic: str, **extra:
 
 
 def read_message_folder_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, latest_first: bool = False
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, **extra: str
 ) -> DataFrame:
     """Landed messages (Parquet with the message schema) as a stream.
 
     The folder stand-in for a topic: files that appear in it are new
     messages. ``max_files_per_trigger`` bounds each micro-batch.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**extra)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)

@@ -1,6 +1,6 @@
 """Streaming jobs built from the same DataFrame functions as the batch jobs.
 
-Every job is stateless and append-only: each message is decoded and scored
+Every job but the alerts is stateless and append-only: each message is decoded and scored
 on its own, so the plans are narrow (no shuffle, no state store) and a
 micro-batch scales with the partitions of the source. Progress lives in a
 checkpoint per sink; a restart resumes after the last committed batch, and
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,16 +36,19 @@ def serving_stream(messages: DataFrame, keep: Sequence[str] = ("msg_id",)) -> Da
 
 
 def score_stream(
-    messages: DataFrame, model: FrozenModel | PipelineModel, keep: Sequence[str] = ("msg_id",)
+    messages: DataFrame,
+    model: FrozenModel | PipelineModel,
+    keep: Sequence[str] = ("msg_id",),
+    fields: Sequence[str] = ("type", "amount"),
 ) -> DataFrame:
     """Decode, derive serving features and score: one row per scorable message
-    with ``keep``, type, amount, fraud_prediction and fraud_probability."""
+    with ``keep``, the decoded ``fields``, fraud_prediction and fraud_probability."""
     features = serving_stream(messages, keep)
     if isinstance(model, FrozenModel):
-        scored = model.score(features, keep=[*keep, "type", "amount"])
+        scored = model.score(features, keep=[*keep, *fields])
     else:
         scored = trained.score(model, features)
-    return scored.select(*keep, "type", "amount", "fraud_prediction", "fraud_probability")
+    return scored.select(*keep, *fields, "fraud_prediction", "fraud_probability")
 
 
 def output_records(scored: DataFrame, keep: Sequence[str] = ("msg_id",)) -> DataFrame:
@@ -67,11 +70,12 @@ def start(
     fmt: str = "parquet",
     available_now: bool = False,
     query_name: str | None = None,
+    options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Start an append-mode query into a file sink. With ``available_now`` it
     processes what is there (in as many batches as the source limits allow)
     and stops; otherwise it runs until stopped."""
-    writer = df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint).option("path", path)
+    writer = df.writeStream.format(fmt).outputMode("append").options(**(options or {})).option("checkpointLocation", checkpoint).option("path", path)
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:
@@ -79,14 +83,47 @@ def start(
     return writer.start()
 
 
-def run_available(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet") -> None:
+def run_available(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
     """Process everything currently available, then stop; raises on failure."""
-    query = start(df, path, checkpoint, fmt=fmt, available_now=True)
+    query = start(df, path, checkpoint, fmt=fmt, available_now=True, options=options)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
 
+ALERT_FIELDS = ("nameOrig", "nameDest", "type", "amount")
+
+
+def start_alerts(messages: DataFrame, model: FrozenModel | PipelineModel, path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Raise one alert per transaction scored as fraud, however often it is re-sent.
+
+    Messages with the same bytes are one transaction; the first to arrive
+    (smallest ``msg_id``) raises the alert. The sink itself remembers what was
+    raised: each batch writes its own folder below ``path`` and leaves out the
+    transactions of earlier batches, so a batch repeated after a failure gives
+    the same alerts. Read the alerts with :func:`read_alerts`.
+    """
+    hashed = messages.withColumn("digest", F.sha2("value", 256))
+    scored = score_stream(hashed, model, keep=("msg_id", "digest"), fields=ALERT_FIELDS)
+    frauds = scored.where(F.col("fraud_prediction") == 1.0).drop("fraud_prediction")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        alert = F.min_by(F.struct("msg_id", *ALERT_FIELDS, "fraud_probability"), "msg_id")
+        alerts = batch.groupBy("digest").agg(alert.alias("alert")).select("digest", "alert.*")
+        if batch_id > 0:
+            earlier = batch.sparkSession.read.parquet(path).where(F.col("batch") < batch_id)
+            alerts = alerts.join(earlier.select("digest"), "digest", "left_anti")
+        alerts.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    writer = frauds.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def read_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """The alerts that :func:`start_alerts` has raised below ``path``."""
+    return spark.read.parquet(path).select("msg_id", *ALERT_FIELDS, "fraud_probability")
+
+
 def start_offsets(messages: DataFrame) -> DataFrame:
     """Latest offset per topic partition: one row per partition."""
     return messages.groupBy("partition_no").agg(F.max("msg_offset").alias("start_after"))
@@ -102,7 +139,7 @@ def from_position(
     once in ``state_dir`` (next to the query's checkpoint), and later
     restarts reuse that record, so after the first start the checkpoint
     alone decides what is read. The record has one row per topic partition
-    and is joined to the stream as a broadcast.
+    and becomes a filter that the scan applies itself.
     """
     if starting == "earliest":
         return stream
@@ -115,10 +152,9 @@ def from_position(
     except AnalysisException:
         start_offsets(landed).write.mode("errorifexists").parquet(marker)
         offsets = spark.read.parquet(marker)
-    joined = stream.join(F.broadcast(offsets), "partition_no", "left")
-    return joined.where(F.col("start_after").isNull() | (F.col("msg_offset") > F.col("start_after"))).drop(
-        "start_after"
-    )
+    for r in offsets.where(F.col("start_after").isNotNull()).collect():
+        stream = stream.where(~F.col("partition_no").eqNullSafe(F.lit(r["partition_no"])) | (F.col("msg_offset") > r["start_after"]))
+    return stream
 
 
 def start_kafka_scoring(
