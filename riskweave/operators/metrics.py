@@ -7,7 +7,7 @@ from four conditional counts, so it is one aggregation whatever the size.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -65,3 +65,51 @@ def binary_metrics(df: DataFrame, label: str = "label", prediction: str = "predi
         F.when(n > 0, (tn + tp) / n).alias("accuracy"),
         F.when(n > 0, (f1_0 * (tn + fp) + f1_1 * (tp + fn)) / n).alias("f1"),
     )
+
+
+def best_threshold(df: DataFrame, label: str, probability: str, decimals: int = 6) -> DataFrame:
+    """One row: area under the ROC curve, and the threshold with the highest F1.
+
+    Every probability that occurs, rounded to ``decimals``, is a candidate; the
+    highest wins a tie. Rows are first counted per rounded probability, so the
+    running totals pass over at most ``10**decimals + 1`` rows at any input size.
+    """
+    fraud = F.col(label) == 1
+    per_value = (
+        df.where(F.col(label).isin(0, 1))
+        .groupBy(F.round(probability, decimals).alias("threshold"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(fraud).alias("n_fraud"))
+    )
+    down = Window.orderBy(F.col("threshold").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy()
+    running = per_value.select(
+        "*",
+        F.sum("n").over(down).alias("flagged"),
+        F.sum("n_fraud").over(down).alias("caught"),
+        F.sum("n_fraud").over(whole).alias("frauds"),
+        F.sum(F.col("n") - F.col("n_fraud")).over(whole).alias("others"),
+    )
+    f1 = 2 * F.col("caught") / (F.col("flagged") + F.col("frauds"))
+    # Pairs of a fraud here and another row below it; equal probabilities count half.
+    below = F.col("others") - (F.col("flagged") - F.col("caught")) + (F.col("n") - F.col("n_fraud")) / 2
+    total = running.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
+        F.coalesce(F.sum("n_fraud"), F.lit(0)).alias("n_fraud"),
+        F.sum(F.col("n_fraud") * below).alias("ordered_pairs"),
+        F.max(F.struct(f1.alias("f1"), "threshold", "flagged", "caught")).alias("best"),
+    )
+    pairs = F.col("n_fraud").cast("double") * (F.col("n") - F.col("n_fraud"))
+
+    def known(value: Column) -> Column:
+        return F.when(F.col("n_fraud") > 0, value)
+
+    return total.select(
+        "n",
+        "n_fraud",
+        F.when(pairs > 0, F.col("ordered_pairs") / pairs).alias("auc"),
+        known(F.col("best.threshold")).alias("threshold"),
+        known(F.col("best.flagged")).alias("n_flagged"),
+        known(F.col("best.caught") / F.col("best.flagged")).alias("precision"),
+        known(F.col("best.caught") / F.col("n_fraud")).alias("recall"),
+        known(F.col("best.f1")).alias("f1"),
+    )

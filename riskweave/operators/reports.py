@@ -358,3 +358,25 @@ def top_fraud_recipients(txn: DataFrame, k: int = 20) -> DataFrame:
         F.col("n_fraud").desc(), F.col("nameDest")
     )
     return ranked.limit(k).select("nameDest", "n", "n_fraud", "fraud_amount")
+
+
+def predicted_fraud_recipients(scored: DataFrame, k: int = 20, ts: str = "broker_ts") -> DataFrame:
+    """Per UTC day, the ``k`` recipients of most predicted frauds (ties by name)
+    with their share of the day's predicted frauds, singly and added up.
+
+    Frauds are counted per day and recipient first, and each task keeps only
+    its own top ``k`` of a day before they meet.
+    """
+    counts = scored.where(F.col("fraud_prediction") == 1.0).groupBy(utc_day(ts).alias("day"), "nameDest").agg(F.count(F.lit(1)).alias("n_predicted"))
+    order = Window.partitionBy("day").orderBy(F.col("n_predicted").desc(), "nameDest")
+    top = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    totals = counts.groupBy(F.col("day").alias("total_day")).agg(F.sum("n_predicted").alias("n_day"))
+    so_far = Window.partitionBy("day").orderBy("rank")
+    return top.join(totals, F.col("day").eqNullSafe(F.col("total_day"))).select(
+        "day",
+        "rank",
+        "nameDest",
+        "n_predicted",
+        (F.col("n_predicted") / F.col("n_day")).alias("share"),
+        (F.sum("n_predicted").over(so_far) / F.col("n_day")).alias("cumulative_share"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.operators import messages, reports
+from riskweave.operators import drift, messages, reports
 from riskweave.operators.encoding import FittedFeatures
 from riskweave.operators.transactions import add_serving_columns, serving_features
 from riskweave.plans.scoring import stored_model
@@ -111,3 +111,17 @@ def publish_records(spark: SparkSession, base_dir: str, sink: str | None = None)
 def resend_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per partition: messages and exact re-sends of earlier messages."""
     return reports.resend_counts(_messages(spark, base_dir))
+
+
+def recipient_score_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day, the recipients that most of the live model's predicted frauds go to."""
+    decoded = messages.decode_messages(_messages(spark, base_dir), keep=("broker_ts",))
+    scored = stored_model(spark, base_dir, "live_forest").score(serving_features(decoded), keep=["broker_ts", "nameDest"])
+    return reports.predicted_fraud_recipients(scored)
+
+
+def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feature, how far the stream has moved from the labelled history."""
+    decoded = messages.decode_messages(_messages(spark, base_dir), keep=())
+    stream = add_serving_columns(decoded.where(~messages.undecodable()))
+    return drift.feature_drift(add_serving_columns(read_table(spark, base_dir, "txn_log")), stream)

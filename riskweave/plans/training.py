@@ -75,6 +75,17 @@ def fit_layout(df: DataFrame, partitions: int) -> DataFrame:
     return df.repartition(partitions, "txn_id").sortWithinPartitions("txn_id")
 
 
+def fit_input(rows: DataFrame, counts: sampling.ClassCounts, partitions: int | None = None) -> DataFrame:
+    """Balanced rows as a reliable checkpoint in a layout that repeats.
+
+    The balanced set holds about n1 + min(n0, n1) rows; the counts are
+    deterministic, so the layout (and with it the seeded forest) repeats.
+    """
+    work_dir(rows.sparkSession)
+    expected = counts.n1 + min(counts.n0, counts.n1)
+    return fit_layout(rows, partitions or max(MIN_FIT_PARTITIONS, -(-expected // ROWS_PER_FIT_PARTITION))).checkpoint(eager=True)
+
+
 def train(
     spark: SparkSession,
     history: DataFrame,
@@ -86,12 +97,7 @@ def train(
     labelled = training_features(history).select(*TRAINING_COLUMNS)
     counts = sampling.class_counts(labelled)
     forest_model.require_two_classes(counts.n0, counts.n1)
-    work_dir(spark)
-    # The balanced set holds about n1 + min(n0, n1) rows; the counts are
-    # deterministic, so the layout (and with it the seeded forest) repeats.
-    expected = counts.n1 + min(counts.n0, counts.n1)
-    n_parts = partitions or max(MIN_FIT_PARTITIONS, -(-expected // ROWS_PER_FIT_PARTITION))
-    split = fit_layout(balanced_split(labelled, counts, repeatable, settings.seed), n_parts).checkpoint(eager=True)
+    split = fit_input(balanced_split(labelled, counts, repeatable, settings.seed), counts, partitions)
     # One small aggregate gives both part sizes and the training classes.
     cells = {
         (r["part"], r["label"]): r["n"]
