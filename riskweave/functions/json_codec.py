@@ -69,17 +69,19 @@ def decode_object(text: str | Column, schema: T.StructType) -> Column:
     return F.coalesce(single_object(text, wrap_as_array(text, schema)), empty_struct(schema))
 
 
-def decode_column(df, text: Column, schema: T.StructType, keep, name: str = "_decoded"):
+def decode_column(df, text: Column, schema: T.StructType, keep, objects_only: bool = False):
     """``keep`` plus the fields of ``schema`` decoded from ``text``.
 
     The normalised text and its parse are projected once, then the decoded
     struct is flattened with a generator, which later filters cannot
-    duplicate, so each row is parsed exactly once.
+    duplicate, so each row is parsed exactly once. With ``objects_only`` the
+    generator leaves out texts that are not one object.
     """
     staged = df.select(*keep, normalize_json_text(text).alias("_text"))
     staged = staged.select(*keep, "_text", wrap_as_array("_text", schema).alias("_wrapped"))
-    decoded = F.coalesce(single_object("_text", "_wrapped"), empty_struct(schema))
-    return staged.select(*keep, F.inline(F.array(decoded)))
+    found = single_object("_text", "_wrapped")
+    rows = F.filter(F.array(found), lambda r: r.isNotNull()) if objects_only else F.array(F.coalesce(found, empty_struct(schema)))
+    return staged.select(*keep, F.inline(rows))
 
 
 def json_line_reason(text: str | Column) -> Column:
