@@ -62,7 +62,9 @@ def value_score(value: str) -> int:
     return int(kinds >= 2) + int(entropy >= 3 and kinds >= 2)
 
 
-def _literals(text: str) -> list[Span]:
+def _literals(text: str, begun: set[int]) -> list[Span]:
+    """Literals that read as secrets, and all quoted ones at whose start, in
+    ``begun``, a fixed pattern already found a secret."""
     pairs = [(m[1], m.lastindex, *m.span(m.lastindex)) for m in _PAIR.finditer(text)]
     literal = {name: i for i, (name, group, start, end) in enumerate(pairs) if group < 4 or value_score(text[start:end])}
     scores = [name_score(name) for name, *_ in pairs]
@@ -73,8 +75,8 @@ def _literals(text: str) -> list[Span]:
             scores[source] = max(scores[source], scores[i])
     return [
         Span("literal", start, end, start)
-        for (name, _, start, end), score in zip(pairs, scores)
-        if score >= 2 and (worth := value_score(text[start:end])) and score + worth >= 4
+        for (name, group, start, end), score in zip(pairs, scores)
+        if (group < 4 and start in begun) or (score >= 2 and (worth := value_score(text[start:end])) and score + worth >= 4)
     ]
 
 
@@ -86,7 +88,8 @@ def find_secrets(text: str | None) -> list[Span]:
     found += [Span(kind, *m.span(), m.start()) for kind, pattern in (("access", _ACCESS), ("hex", _HEX)) for m in pattern.finditer(text)]
     if "=" in text or ":" in text:
         base = list(found)
-        found += [s for s in _literals(text) if not any(b.start < s.end and s.start < b.end for b in base)]
+        literals = _literals(text, {b.value_start for b in base if b.kind == "assign"})
+        found += [s for s in literals if not any(b.start <= s.start and s.end <= b.end for b in base)]
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
