@@ -28,9 +28,16 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _MIN_ASSIGNED = 6
 
-#: An operator between a name and a quoted string or a bare word.
+#: A declared type such as ``str``, ``Optional[str]`` or ``&'static str | None``. No
+#: part runs past a colon, so a line of many names is still read in one pass.
+_INNER = r"""[^\[\]<>=:\n"(){};]*+"""
+_TYPE = rf"""(?:&(?:'\w++\x20)?)?[\w.]++(?:::[\w.]++)*+(?:[\[<]{_INNER}(?:[\[<]{_INNER}[\]>]{_INNER})*+[\]>])*+\??"""
+_TYPED = rf""":[\x20\t]*+{_TYPE}(?:[\x20\t]*+\|[\x20\t]*+{_TYPE})*+(?=[\x20\t]++=|=["'])[\x20\t]*+"""
+#: An operator between a name, perhaps with its type, and a quoted string or a bare word.
 _PAIR = re.compile(
-    r"""(?<![\w.-])([A-Za-z_][\w.-]{0,80})["'\])]{0,2}[\x20\t]{0,20}(?::=|=>|[:=](?!=))[\x20\t]{0,20}(?:"((?:[^"\\\n]|\\.){1,500})"|'((?:[^'\\\n]|\\.){1,500})'|([^\s"',;(){}\[\]]{1,500}))""",
+    r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["'\])]{0,2}[\x20\t]*+"""
+    rf"""(?:{_TYPED})?(?::=|=>|[:=](?!=))[\x20\t]*+"""
+    r"""(?:"(?!")([^"\\\n]*+(?:\\.[^"\\\n]*+)*+)"|'(?!')([^'\\\n]*+(?:\\.[^'\\\n]*+)*+)'|([^\s"',;(){}\[\]]++))""",
     re.A,
 )
 #: Parts of names and how strongly they suggest a secret.
@@ -38,6 +45,8 @@ NAME_WEIGHTS = {
     "password": 3, "passwd": 3, "pwd": 3, "passphrase": 3, "secret": 3, "credential": 3, "credentials": 3, "apikey": 3,
     "privatekey": 3, "token": 2, "auth": 2, "bearer": 2, "signing": 1, "private": 1, "access": 1, "api": 1, "key": 1, "pass": 2,
 }
+#: The lines around a key in PEM form.
+_ARMOUR = re.compile(r"-----(?:BEGIN|END)[A-Z\x20]*+-----")
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 
 
@@ -55,6 +64,7 @@ def name_score(name: str) -> int:
 
 def value_score(value: str) -> int:
     """0 for text that reads as a word, phrase or placeholder, up to 2 for random text."""
+    value = _ARMOUR.sub("", value)
     if len(value) < _MIN_ASSIGNED or " " in value or value.startswith(("$", "<", "%", "{")) or "://" in value:
         return 0
     kinds = sum(any(test(c) for c in value) for test in (str.islower, str.isupper, str.isdigit))
