@@ -9,8 +9,11 @@ stops arriving once it is later than every slot's first.
 
 Texts whose sketches share a band are candidates. Within a band's bucket each
 text is held against the bucket's best connected text and against its
-neighbours in sketch order, never against all others, and every candidate pair
-is checked exactly by the distinct shingles that both texts have. Exact copies are reduced to one text beforehand.
+neighbours in sketch order, which links most near copies. Texts of a bucket
+that are then still in different classes are all held against each other, so no
+link depends on their order. Pairs that differ in too many bits of a fingerprint
+cannot be similar enough; all others are checked exactly by the distinct shingles
+that both texts have. Exact copies are reduced to one text beforehand.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 SLOTS = 64
 BAND_SLOTS = 4
+PRINT_LONGS = 8
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -56,19 +60,34 @@ def weighted_shingles(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return owner[new], hashes[new], np.diff(np.append(new, len(owner)))
 
 
-def band_keys(texts: pa.Array) -> pa.Array:
-    """One key for each band of each text's sketch; none for a text without words."""
-    keys, ends = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+def fingerprints(owner: np.ndarray, hashes: np.ndarray, rows: int) -> np.ndarray:
+    """Bits that each distinct shingle of a text flips one of, and last their number.
+
+    Two texts have at least as many shingles apart as bits.
+    """
+    bits, place = np.zeros((rows, PRINT_LONGS), np.uint64), mix(hashes)
+    np.bitwise_xor.at(bits, (owner, (place >> np.uint64(6)).astype(np.int64) % PRINT_LONGS), np.uint64(1) << (place & np.uint64(63)))
+    return np.column_stack([bits.view(np.int64), np.bincount(owner, minlength=rows)])
+
+
+def sketches_of(texts: pa.Array) -> pa.Array:
+    """One key for each band of each text's sketch, none for a text without
+    words, and the text's fingerprint."""
+    keys, ends, prints = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)], [np.zeros(0, np.int64)]
     for block in word_blocks(texts):
         rows = len(block.first) - 1
-        slots = sketch(*weighted_shingles(block), rows)[np.diff(block.first) > 0]
+        owner, hashes, counts = weighted_shingles(block)
+        prints.append(fingerprints(owner, hashes, rows).ravel())
+        slots = sketch(owner, hashes, counts, rows)[np.diff(block.first) > 0]
         bands = slots.reshape(-1, SLOTS // BAND_SLOTS, BAND_SLOTS)
         key = np.broadcast_to(np.arange(bands.shape[1], dtype=np.uint64), bands.shape[:2])
         for k in range(BAND_SLOTS):
             key = mix(key * _STEP + bands[:, :, k])
         keys.append(key.ravel().view(np.int64))
         ends.append(ends[-1][-1] + np.cumsum(np.where(np.diff(block.first) > 0, bands.shape[1], 0)))
-    return pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)), pa.array(np.concatenate(keys)))
+    every = np.arange(len(texts) + 1) * (PRINT_LONGS + 1)
+    lists = [pa.ListArray.from_arrays(pa.array(e.astype(np.int32)), pa.array(np.concatenate(v))) for e, v in ((np.concatenate(ends), keys), (every, prints))]
+    return pa.StructArray.from_arrays(lists, names=["bands", "print"])
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -101,13 +120,17 @@ def _close(piece: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate([p[i] for p in pairs])) for i in (0, 1)], names=["a", "b"])
 
 
-def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of texts that share bands; their number grows with the
-    texts, not with the square of a bucket."""
-    n = SLOTS // BAND_SLOTS
+def buckets(sketches: DataFrame) -> DataFrame:
+    """A row for each text and band that it shares with others, and how many do."""
     placed = sketches.select("doc_id", F.posexplode("bands").alias("band", "key"))
     sizes = placed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    shared = stored(placed.join(sizes, "key"), "near-buckets")
+    return placed.join(sizes, "key")
+
+
+def likely_pairs(sketches: DataFrame, shared: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` that link most near copies; their number grows with the
+    texts, not with the square of a bucket."""
+    n = SLOTS // BAND_SLOTS
     popular = shared.groupBy("doc_id").agg(F.sum("size").alias("shared")).join(sketches, "doc_id")
     members = stored(shared.select("key", "band", "doc_id").join(popular, "doc_id"), "near-members")
     hubs = members.groupBy("key").agg(F.max(F.struct("shared", (-F.col("doc_id")).alias("first"), "bands")).alias("hub"))
@@ -122,6 +145,38 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
     return to_hub.unionByName(beside).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def pairs_across(shared: DataFrame, classes: DataFrame, prints: DataFrame, min_similarity: float) -> DataFrame:
+    """Every pair ``a`` < ``b`` of texts that share a band but not yet a class and
+    whose fingerprints do not rule out ``min_similarity``.
+
+    A bucket's largest class is only ever held against the bucket's other texts,
+    never against itself, so a large group of near copies costs one pass.
+    """
+    placed = shared.select("key", "doc_id").join(classes, F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("class"))
+    sizes = placed.groupBy("key", "class").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("key").agg(F.max(F.struct("n", "class")).alias("top"), F.count("*").alias("classes")).where("classes > 1")
+    in_largest = (F.col("class") == F.col("top.class")).alias("in_largest")
+    bits = [F.get("print", F.lit(k)).alias(f"bits{k}") for k in range(PRINT_LONGS)]
+    mixed = placed.join(largest, "key").select("key", "doc_id", "class", in_largest).join(prints, "doc_id")
+    mixed = stored(mixed.select("key", "doc_id", "class", "in_largest", *bits, F.get("print", F.lit(PRINT_LONGS)).alias("shingles")), "near-mixed")
+    others = mixed.select("key", F.col("doc_id").alias("other"), *(F.col(c).alias(f"other_{c}") for c in mixed.columns[2:]))
+    apart = sum((F.bit_count(F.col(f"bits{k}").bitwiseXOR(F.col(f"other_bits{k}"))) for k in range(PRINT_LONGS)), F.lit(0))
+    # Of s shingles in two texts, at most s (1 - j) / (1 + j) are in one only if j is their similarity.
+    may_link = apart * (1 + min_similarity) <= (F.col("shingles") + F.col("other_shingles")) * (1 - min_similarity) + 1e-6
+    met = mixed.where("not in_largest").join(others, "key").where(F.expr("other_in_largest or class < other_class") & may_link)
+    return met.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+
+
+def links(documents: DataFrame, pairs: DataFrame, min_similarity: float) -> DataFrame:
+    """The ``pairs`` whose texts are at least ``min_similarity`` alike."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # The wanted ids grow with the corpus, so they are joined, never broadcast.
+    compared = stored(documents.join(wanted.hint("merge"), "doc_id").groupBy("doc_id").agg(F.min(F.lower("text")).alias("text")), "near-compared")
+    left, right = (compared.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
+    alike = F.arrow_udf(_similarities, "double").asNondeterministic()("text_a", "text_b")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", alike.alias("similarity")).where(F.col("similarity") >= min_similarity).select("a", "b")
+
+
 def near_duplicates(documents: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """``doc_id`` and ``class_id``, the least id among all documents linked to it.
 
@@ -132,17 +187,17 @@ def near_duplicates(documents: DataFrame, min_similarity: float = MIN_SIMILARITY
     least of its texts, and rows without an id are left out.
     """
     known = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    bands = F.arrow_udf(band_keys, "array<long>").asNondeterministic()(F.lower("text"))
-    sketches = stored(known.select("doc_id", F.coalesce(F.md5("text"), F.concat(F.lit("null "), "doc_id")).alias("digest"), bands.alias("bands")), "near-sketches")
-    texts = stored(sketches.groupBy("digest").agg(F.min(F.struct("doc_id", "bands")).alias("one")).select("digest", "one.*"), "near-texts")
-    pairs = stored(candidate_pairs(texts.select("doc_id", "bands")), "near-candidates")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    # The wanted ids grow with the corpus, so they are joined, never broadcast.
-    compared = stored(known.join(wanted.hint("merge"), "doc_id").groupBy("doc_id").agg(F.min(F.lower("text")).alias("text")), "near-compared")
-    left, right = (compared.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
-    alike = F.arrow_udf(_similarities, "double").asNondeterministic()("text_a", "text_b")
-    links = pairs.join(left, "a").join(right, "b").select("a", "b", alike.alias("similarity")).where(F.col("similarity") >= min_similarity)
-    classes = connected_components(links.select("a", "b"))
+    sketched = F.arrow_udf(sketches_of, "struct<bands: array<long>, print: array<long>>").asNondeterministic()(F.lower("text"))
+    digest = F.coalesce(F.md5("text"), F.concat(F.lit("null "), "doc_id"))
+    sketches = stored(known.select("doc_id", digest.alias("digest"), sketched.alias("sketch")).select("doc_id", "digest", "sketch.*"), "near-sketches")
+    texts = stored(sketches.groupBy("digest").agg(F.min(F.struct("doc_id", "bands", "print")).alias("one")).select("digest", "one.*"), "near-texts")
+    banded = texts.select("doc_id", "bands")
+    shared = stored(buckets(banded), "near-buckets")
+    likely = stored(likely_pairs(banded, shared), "near-candidates")
+    classes = stored(connected_components(links(known, likely, min_similarity)), "near-classes")
+    rest = stored(pairs_across(shared, classes, texts.select("doc_id", "print"), min_similarity).join(likely, ["a", "b"], "left_anti"), "near-candidates")
+    joined = classes.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links(known, rest, min_similarity))
+    classes = connected_components(joined)
     class_of = texts.select("digest", "doc_id").join(classes, F.col("doc_id") == F.col("node"), "left").select("digest", F.coalesce("component", "doc_id").alias("class_id"))
     return sketches.select("doc_id", "digest").join(class_of, "digest").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
 

@@ -1,5 +1,6 @@
 """Operators that compare texts or learn from them, on small invented corpora."""
 
+import itertools
 import os
 import random
 
@@ -49,6 +50,20 @@ def test_near_duplicates_link_copies_and_nothing_else(spark):
     assert sorted(r["doc_id"] or -1 for r in kept.collect() if r["doc_id"] != 0) == [-1, 4, 5, 6, 7, 9]
 
 
+def test_near_duplicates_lose_no_link_among_texts_of_one_template(spark):
+    base, draw = words(5, 200), random.Random(6)
+    texts = [edited(base, *draw.sample(range(5, 195, 5), 6)) for _ in range(400)]
+    runs = [{tuple(t[i : i + 5]) for i in range(196)} for t in map(str.split, texts)]
+    least = list(range(len(texts)))
+    for a, b in itertools.combinations(least[:], 2):
+        if len(runs[a] & runs[b]) >= 0.8 * len(runs[a] | runs[b]) and least[a] != least[b]:
+            low, high = sorted((least[a], least[b]))
+            least = [low if x == high else x for x in least]
+    assert len(set(least)) > 10
+    got = {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicates(corpus(spark, enumerate(texts))).collect()}
+    assert [got[i] for i in range(len(texts))] == least
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_dedup.near_duplicates(corpus(spark, [(1, "x")]).limit(0)).count() == 0
 
