@@ -10,10 +10,11 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from riskweave.llm import decontamination, language_id, near_dedup, paragraph_dedup, piece_encoding, rule_ledger, secret_scan, suffix_dedup, toxicity
+from riskweave.llm import decontamination, language_id, near_dedup, paragraph_dedup, piece_encoding, rule_ledger, secret_scan, suffix_dedup, token_alignment, toxicity, word_encoding
 from riskweave.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_MODEL = "byte_bpe_50k.json"
 
 
 def piece_model(folder: str | None = None) -> bytes:
@@ -22,6 +23,16 @@ def piece_model(folder: str | None = None) -> bytes:
         return file.read()
 
 
+def byte_model(folder: str | None = None) -> str:
+    """The byte-level tokenizer in ``folder``, by default the one TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], BYTE_MODEL), encoding="utf-8") as file:
+        return file.read()
+
+
+def _decimal(ids: Column) -> Column:
+    return F.array_join(ids.cast("array<string>"), ",")
+
+
 def _held_out() -> Column:
     """Whether a document is kept from every training run, by its id's checksum."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
@@ -92,6 +103,33 @@ def encode_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def encode_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token count of every document under the byte-level model, and digests of its ids and decoded text."""
+    model = byte_model()
+    ids = word_encoding.encoded(spark, F.col("text"), model)
+    tokens = read_table(spark, base_dir, "documents").select("doc_id", ids.alias("ids"))
+    return tokens.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(_decimal(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2(word_encoding.decoded(spark, F.col("ids"), model), 256).alias("decoded_sha256"),
+    )
+
+
+def align_tokenizers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers group in every document, and how usual its links are."""
+    groups = token_alignment.aligned(spark, F.col("text"), byte_model(), piece_model())
+    aligned = read_table(spark, base_dir, "documents").select("doc_id", groups.alias("groups"))
+
+    def tokens(side: str) -> Column:
+        return F.aggregate("groups", F.lit(0).cast("long"), lambda n, g: n + F.size(g[side])).alias(f"n_{side}")
+
+    listed = F.array_join(F.transform("groups", lambda g: F.concat(_decimal(g["a"]), F.lit("|"), _decimal(g["b"]))), ";")
+    digest = F.when(F.size("groups") > 0, F.sha2(listed, 256)).otherwise("").alias("groups_sha256")
+    described = aligned.select("doc_id", tokens("a"), tokens("b"), F.size("groups").cast("long").alias("n_groups"), digest, "groups")
+    return token_alignment.link_counts(described).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def find_repeated_paragraphs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passages of documents whose paragraphs nearly repeat in other documents."""
     return paragraph_dedup.repeated_paragraphs(read_table(spark, base_dir, "documents"))
