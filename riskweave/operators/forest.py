@@ -45,6 +45,7 @@ class Node:
     feature: int
     threshold: float | None
     share: float
+    weight: float = 0.0
 
     @property
     def is_leaf(self) -> bool:
@@ -78,6 +79,7 @@ class Forest:
                 int(r["feature_index"]),
                 None if r["threshold"] is None else float(r["threshold"]),
                 share,
+                total,
             )
         return cls(tuple(by_tree[t] for t in sorted(by_tree)))
 

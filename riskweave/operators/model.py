@@ -10,6 +10,7 @@ with a null or NaN number are skipped); min-max scaling; a 100-tree forest.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -30,8 +31,8 @@ class ForestSettings:
     seed: int = 42
 
 
-def build_pipeline(settings: ForestSettings = ForestSettings()) -> Pipeline:
-    """The unfitted five-stage pipeline."""
+def build_pipeline(settings: ForestSettings = ForestSettings(), more_numbers: Sequence[str] = ()) -> Pipeline:
+    """The unfitted five-stage pipeline; ``more_numbers`` join the vector behind the others."""
     indexer = StringIndexer(
         inputCols=list(CATEGORICAL_FEATURES),
         outputCols=[f"{c}_index" for c in CATEGORICAL_FEATURES],
@@ -44,7 +45,7 @@ def build_pipeline(settings: ForestSettings = ForestSettings()) -> Pipeline:
         dropLast=True,
     )
     assembler = VectorAssembler(
-        inputCols=list(NUMERIC_FEATURES) + [f"{c}_ohe" for c in CATEGORICAL_FEATURES],
+        inputCols=list(NUMERIC_FEATURES) + [f"{c}_ohe" for c in CATEGORICAL_FEATURES] + list(more_numbers),
         outputCol="features",
         handleInvalid="skip",
     )
@@ -68,8 +69,8 @@ def require_two_classes(n0: int, n1: int) -> None:
         raise ValueError(f"cannot fit a fraud model on one class (n0={n0}, n1={n1})")
 
 
-def fit(train: DataFrame, settings: ForestSettings = ForestSettings()) -> PipelineModel:
-    return build_pipeline(settings).fit(train)
+def fit(train: DataFrame, settings: ForestSettings = ForestSettings(), more_numbers: Sequence[str] = ()) -> PipelineModel:
+    return build_pipeline(settings, more_numbers).fit(train)
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -215,15 +215,19 @@ def score_by_day(scored: DataFrame, ts: str = "broker_ts") -> DataFrame:
     )
 
 
+def arrival_lag(ts: str = "broker_ts") -> Column:
+    """Whole hours from a message's step to its arrival; negative if the step lies ahead."""
+    arrival_step = F.floor((F.unix_micros(F.col(ts)) - F.lit(MONTH_START_MICROS)) / F.lit(HOUR_MICROS)) + 1
+    return (arrival_step - F.col("step")).cast("long")
+
+
 def late_message_counts(decoded: DataFrame, ts: str = "broker_ts") -> DataFrame:
     """Per UTC arrival day: decodable messages, late ones and the largest lag.
 
     arrival_step is the whole hours since the month start plus one; lag is
     arrival_step - step, and a message is late when lag >= 1.
     """
-    micros = F.unix_micros(F.col(ts))
-    arrival_step = F.floor((micros - F.lit(MONTH_START_MICROS)) / F.lit(HOUR_MICROS)) + 1
-    lag = (arrival_step - F.col("step")).cast("long")
+    lag = arrival_lag(ts)
     day = utc_day(ts)
     return (
         decoded.where(F.col("step").isNotNull())

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskweave.functions.hashing import unit_hash
+from riskweave.functions.hashing import TWO_POW_32, unit_hash
 
 
 @dataclass(frozen=True)
@@ -141,3 +141,20 @@ def any_rows(df: DataFrame, n: int) -> DataFrame:
 def first_rows(df: DataFrame, n: int, order_by: str) -> DataFrame:
     """The ``n`` rows smallest in ``order_by``: a per-partition top-n, then a merge."""
     return df.orderBy(F.col(order_by).asc()).limit(n)
+
+
+def weighted_sample(df: DataFrame, stratum: Column, size: int, weight: str = "amount", key: str = "txn_id", seed: int = 42) -> DataFrame:
+    """``size`` rows of every ``stratum``, or all if it has fewer, rows of large ``weight`` being likelier.
+
+    Every row draws a waiting time, the shorter the larger its weight, from a
+    hash of its key; the shortest ``size`` of a stratum are taken and numbered
+    in ``draw``. So a sample of half the size is its first half, and the table's
+    layout doesn't matter. Copies of a key count once, and rows without a finite
+    weight above 0 never. Each task keeps its own shortest rows only, so a
+    stratum of any size moves no more than these.
+    """
+    usable = df.where((F.col(weight) > 0) & (F.col(weight) < float("inf")))
+    drawn = unit_hash(f"audit:{seed}:", key) + F.lit(1 / TWO_POW_32)
+    timed = usable.withColumns({"_stratum": stratum, "_wait": -F.log(drawn) / F.col(weight)})
+    draw = F.dense_rank().over(Window.partitionBy("_stratum").orderBy("_wait", key))
+    return timed.withColumn("draw", draw).where(F.col("draw") <= size).dropDuplicates([key]).drop("_stratum", "_wait")

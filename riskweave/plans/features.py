@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskweave.operators import encoding, transactions
+from riskweave.operators import encoding, history, transactions
 from riskweave.operators.encoding import FittedFeatures
 from riskweave.sources.tables import read_table
 
@@ -85,3 +85,8 @@ def minmax_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     assembled = encoding.assemble_features(read_table(spark, base_dir, "txn_log"), fitted)
     lo, hi = encoding.slot_ranges(assembled, fitted.width)
     return encoding.minmax_scale(assembled, fitted.with_ranges(lo, hi))
+
+
+def account_history_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What was known of both accounts before each transaction took place."""
+    return history.account_history(read_table(spark, base_dir, "txn_log"))

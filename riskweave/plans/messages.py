@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.operators import drift, messages, reports
+from riskweave.operators import calibration, drift, explanation, history, messages, reports
 from riskweave.operators.encoding import FittedFeatures
 from riskweave.operators.transactions import add_serving_columns, serving_features
 from riskweave.plans.scoring import stored_model
@@ -125,3 +125,33 @@ def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     decoded = messages.decode_messages(_messages(spark, base_dir), keep=())
     stream = add_serving_columns(decoded.where(~messages.undecodable()))
     return drift.feature_drift(add_serving_columns(read_table(spark, base_dir, "txn_log")), stream)
+
+
+def fraud_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first message of every transaction that the live model scores as fraud, with all fields it was scored by."""
+    decoded = serving_features(messages.decode_messages(_messages(spark, base_dir), keep=("msg_id", "value")))
+    fields = ("msg_id", *WIRE_FIELDS, "fromTo", "HourOfDay")
+    scored = stored_model(spark, base_dir, "live_forest").score(decoded, keep=[F.sha2("value", 256).alias("digest"), *fields])
+    frauds = scored.where(F.col("fraud_prediction") == 1.0)
+    return frauds.groupBy("digest").agg(F.min_by(F.struct(*fields), "msg_id").alias("first")).select("first.*")
+
+
+def explain_fraud_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each feature raised or lowered the probability of every alert."""
+    found = explanation.explain(stored_model(spark, base_dir, "live_forest"), fraud_alerts(spark, base_dir), keep=["msg_id"])
+    return found.withColumn("contribution", F.round("contribution", 6))
+
+
+def enrich_fraud_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every alert with the known past of both accounts."""
+    alerts = fraud_alerts(spark, base_dir).select("msg_id", "step", "nameOrig", "nameDest", "amount")
+    known = history.with_past(alerts, read_table(spark, base_dir, "txn_log").dropDuplicates(["txn_id"]))
+    return known.select("msg_id", "nameOrig", "nameDest", "amount", *history.PAST_COUNTS, "last_fraud_step")
+
+
+def calibrate_stream_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Real chances of fraud and expected losses for the scores of the stream, learned from the labelled history."""
+    model = stored_model(spark, base_dir, "live_forest")
+    chances = calibration.fit_chances(model.score(read_table(spark, base_dir, "txn_log"), keep=["isFraud"]))
+    scored = model.score(serving_features(messages.decode_messages(_messages(spark, base_dir))), keep=["msg_id", "amount"])
+    return calibration.with_chances(scored, chances).select("msg_id", "fraud_probability", "fraud_chance", "expected_loss")

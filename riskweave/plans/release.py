@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.functions.hashing import unit_hash
-from riskweave.operators import metrics, sampling
+from riskweave.operators import history, metrics, sampling
 from riskweave.operators import model as forest_model
 from riskweave.operators.model import ForestSettings
 from riskweave.operators.transactions import valid_number_rows
@@ -14,16 +16,20 @@ from riskweave.plans.features import labelled_features
 from riskweave.plans.scoring import stored_model
 from riskweave.plans.training import SEED, balanced_split, fit_input, holdout_predictions, train
 from riskweave.session import new_run_dir
-from riskweave.sources.tables import read_table
+from riskweave.sources import model_versions
+from riskweave.sources.tables import read_table, table_path
 
 HOURS_PER_WEEK = 168
 
+log = logging.getLogger(__name__)
+
 
 def retrain_and_release(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Fit a new model and release it only if it beats the live one.
 
-    Both score the same held-out rows. The new model replaces the one at
-    ``model_path`` when its weighted F1 is higher; otherwise nothing is written.
+    Both score the same held-out rows. If the new model's weighted F1 is higher,
+    it becomes the version in service below ``model_path``, in one step and with
+    the earlier versions kept; otherwise nothing is written.
     """
     run = train(spark, read_table(spark, base_dir, "txn_log"))
     live = stored_model(spark, base_dir, "live_forest")
@@ -31,13 +37,81 @@ def retrain_and_release(spark: SparkSession, base_dir: str, model_path: str | No
     found = {name: metrics.binary_metrics(rows, "label", "fraud_prediction").first() for name, rows in scored.items()}
     released = "new" if (found["new"]["f1"] or 0.0) > (found["live"]["f1"] or 0.0) else "live"
     if released == "new":
-        forest_model.save(run.model, model_path or f"{new_run_dir(spark, 'release')}/model")
+        model_versions.release(spark, model_path or new_run_dir(spark, "release"), "new", lambda path: forest_model.save(run.model, path))
     return spark.createDataFrame(
         [(name, m["n"], m["f1"], m["accuracy"], name == released) for name, m in found.items()],
         "model string, n_scored long, f1 double, accuracy double, released boolean",
     )
 
 
+class ReleaseInterrupted(RuntimeError):
+    """Raised by a drill in the middle of a release."""
+
+
+def release_and_roll_back(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """A drill on the stored history: release, break off a release, roll back.
+
+    After each action the model in service is loaded afresh and scores the whole
+    history. One row per action: the model that served, and what it scored.
+    """
+    root = root or new_run_dir(spark, "versions")
+    tables = {"frozen": "forest_nodes", "live": "live_forest"}
+
+    def release(name: str, interrupted: bool = False) -> None:
+        def save(path: str) -> None:
+            read_table(spark, base_dir, "model_params").write.parquet(table_path(path, "model_params"))
+            if interrupted:
+                raise ReleaseInterrupted(name)
+            read_table(spark, base_dir, tables[name]).write.parquet(table_path(path, "forest_nodes"))
+
+        try:
+            model_versions.release(spark, root, name, save)
+        except ReleaseInterrupted:
+            log.info("the release of %s broke off; %s goes on serving", name, model_versions.in_service(spark, root))
+
+    results = []
+    actions = (
+        lambda: release("frozen"),
+        lambda: release("live"),
+        lambda: release("frozen", interrupted=True),
+        lambda: model_versions.roll_back(spark, root),
+        lambda: release("live"),
+    )
+    for number, act in enumerate(actions, 1):
+        act()
+        serving = model_versions.in_service(spark, root)
+        scored = stored_model(spark, serving.path).score(read_table(spark, base_dir, "txn_log"), keep=[])
+        n = scored.agg(F.count(F.lit(1)), F.count_if(F.col("fraud_prediction") == 1.0)).first()
+        results.append((number, serving.name, *n))
+    return spark.createDataFrame(results, "action int, model string, n_scored long, n_fraud long")
+
+
+def train_with_account_history(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit the model with and without the past of both accounts, and save the better one.
+
+    The past is taken from the whole log, while both models are fitted and
+    judged on the same balanced rows.
+    """
+    labelled = labelled_features(spark, base_dir)
+    counts = sampling.class_counts(labelled)
+    forest_model.require_two_classes(counts.n0, counts.n1)
+    past = history.account_history(read_table(spark, base_dir, "txn_log")).fillna(0)
+    rows = fit_input(balanced_split(labelled, counts).join(past, "txn_id"), counts)
+    train_rows, test_rows = (rows.where(F.col("part") == part) for part in ("train", "test"))
+    cells = dict(train_rows.groupBy("label").count().collect())
+    forest_model.require_two_classes(cells.get(0.0, 0), cells.get(1.0, 0))
+    models, found = {}, {}
+    for name, numbers in (("plain", ()), ("history", history.PAST_COUNTS)):
+        models[name] = forest_model.fit(train_rows, more_numbers=numbers)
+        found[name] = metrics.binary_metrics(forest_model.score(models[name], test_rows), "label", "fraud_prediction").first()
+    chosen = "history" if (found["history"]["f1"] or 0.0) > (found["plain"]["f1"] or 0.0) else "plain"
+    forest_model.save(models[chosen], model_path or f"{new_run_dir(spark, 'history-model')}/model")
+    return spark.createDataFrame(
+        [(name, m["n"], m["f1"], m["accuracy"], name == chosen) for name, m in found.items()],
+        "model string, n_scored long, f1 double, accuracy double, chosen boolean",
+    )
+
+
 def tune_forest_depth(
     spark: SparkSession, base_dir: str, model_path: str | None = None, depths: tuple[int, ...] = (3, 5, 10), folds: int = 3
 ) -> DataFrame:

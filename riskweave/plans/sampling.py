@@ -52,3 +52,14 @@ def fraud_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def fraud_rows_any(spark: SparkSession, base_dir: str) -> DataFrame:
     """Any 100 fraud rows, unordered, as a sample for replay."""
     return sampling.any_rows(fraud_rows(spark, base_dir), 100)
+
+
+def draw_audit_sample(spark: SparkSession, base_dir: str, size: int = 200) -> DataFrame:
+    """Transactions of each type for a manual audit, large amounts being likelier; the same ones on every run.
+
+    Case and surrounding spaces don't tell types apart.
+    """
+    kind = F.translate(F.trim("type"), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    log = read_table(spark, base_dir, "txn_log").withColumn("type", kind)
+    drawn = sampling.weighted_sample(log, F.col("type"), size, seed=SEED)
+    return drawn.select("txn_id", "type", "draw", "amount", "isFraud")

@@ -118,6 +118,14 @@ def score_stream_trained_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select(*jobs.SCORED_COLUMNS)
 
 
+def stream_recipient_hours(spark: SparkSession, base_dir: str, max_lag: int = 24) -> DataFrame:
+    """Per hour and recipient: messages, predicted frauds and messages too late to count."""
+    run = new_run_dir(spark, "recipient-hours")
+    hours = jobs.recipient_hours(message_stream(spark, base_dir), stored_model(spark, base_dir, "live_forest"), max_lag)
+    jobs.run_available(hours, f"{run}/out", f"{run}/checkpoint")
+    return jobs.read_recipient_hours(spark, f"{run}/out")
+
+
 def stream_replay_to_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish exported lines as messages as they arrive; bad lines are skipped."""
     return _run(spark, replay_messages(line_stream(spark, base_dir)), "replay").select("line_id", "value")

@@ -1,7 +1,7 @@
 """Streaming jobs built from the same DataFrame functions as the batch jobs.
 
-Every job but the alerts is stateless and append-only: each message is decoded and scored
-on its own, so the plans are narrow (no shuffle, no state store) and a
+Every job but the alerts and the recipients' hours is stateless and append-only:
+each message is decoded and scored on its own, so the plans are narrow (no shuffle, no state store) and a
 micro-batch scales with the partitions of the source. Progress lives in a
 checkpoint per sink; a restart resumes after the last committed batch, and
 a file sink commits each batch exactly once.
@@ -9,17 +9,20 @@ a file sink commits each batch exactly once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from riskweave.operators import model as trained
 from riskweave.operators.forest import FrozenModel
 from riskweave.operators.messages import decode_messages, encode_predictions, with_drop_reason
+from riskweave.operators.reports import HOUR_MICROS, MONTH_START_MICROS, arrival_lag
 from riskweave.operators.transactions import add_serving_columns, serving_features
 
 SCORED_COLUMNS = ("msg_id", "type", "amount", "fraud_prediction", "fraud_probability")
@@ -98,25 +101,26 @@ def start_alerts(messages: DataFrame, model: FrozenModel | PipelineModel, path:
     """Raise one alert per transaction scored as fraud, however often it is re-sent.
 
     Messages with the same bytes are one transaction; the first to arrive
-    (smallest ``msg_id``) raises the alert. The sink itself remembers what was
-    raised: each batch writes its own folder below ``path`` and leaves out the
-    transactions of earlier batches, so a batch repeated after a failure gives
-    the same alerts. Read the alerts with :func:`read_alerts`.
+    (smallest ``msg_id``) raises the alert. The state store remembers a digest
+    of every transaction that did, so a batch costs what its own frauds cost,
+    however many alerts there are already, and a restart forgets none. Read the
+    alerts with :func:`read_alerts`.
     """
     hashed = messages.withColumn("digest", F.sha2("value", 256))
     scored = score_stream(hashed, model, keep=("msg_id", "digest"), fields=ALERT_FIELDS)
     frauds = scored.where(F.col("fraud_prediction") == 1.0).drop("fraud_prediction")
+    columns = ["msg_id", *ALERT_FIELDS, "fraud_probability"]
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        alert = F.min_by(F.struct("msg_id", *ALERT_FIELDS, "fraud_probability"), "msg_id")
-        alerts = batch.groupBy("digest").agg(alert.alias("alert")).select("digest", "alert.*")
-        if batch_id > 0:
-            earlier = batch.sparkSession.read.parquet(path).where(F.col("batch") < batch_id)
-            alerts = alerts.join(earlier.select("digest"), "digest", "left_anti")
-        alerts.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    def raise_once(key: tuple, copies: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        first = min((c.nsmallest(1, "msg_id") for c in copies), key=lambda c: c["msg_id"].iloc[0])
+        if not state.exists:
+            state.update((int(first["msg_id"].iloc[0]),))
+            yield first[columns]
 
-    writer = frauds.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    alerts = frauds.groupBy("digest").applyInPandasWithState(
+        raise_once, frauds.select(*columns).schema, "msg_id long", "append", GroupStateTimeout.NoTimeout
+    )
+    return start(alerts, path, checkpoint, available_now=available_now)
 
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
@@ -124,6 +128,64 @@ def read_alerts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("msg_id", *ALERT_FIELDS, "fraud_probability")
 
 
+HOUR_MS = HOUR_MICROS // 1000
+_HOUR_COUNTS = "step int, nameDest string, n_messages long, n_fraud long, fraud_amount double, n_too_late long"
+
+
+def recipient_hours(
+    messages: DataFrame, model: FrozenModel | PipelineModel, max_lag: int = 24, buckets: int = 4, disorder: str = "24 hours"
+) -> DataFrame:
+    """New messages and predicted frauds per hour and recipient, batch by batch.
+
+    A message belongs to the hour of its ``step``. It is too late if it arrives
+    more than ``max_lag`` hours after it; other messages with the same bytes
+    count once. An hour's state, the digests of its messages, is dropped once
+    arrival times have passed its limit by ``disorder``, the most by which
+    messages may come out of order. Only arrival times move that clock, so a
+    message from the future makes no other one late. An hour's messages are
+    dealt over ``buckets`` states by digest, whoever receives them. Sum the rows
+    with :func:`read_recipient_hours`.
+    """
+    dated = messages.withWatermark("broker_ts", disorder).withColumn("digest", F.md5("value"))
+    scored = score_stream(dated, model, keep=("broker_ts", "digest"), fields=("step", "nameDest", "amount"))
+    too_late = (arrival_lag() > max_lag).alias("too_late")
+    bucket = F.pmod(F.xxhash64("digest"), F.lit(buckets)).alias("bucket")
+
+    def count_new(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows, step = pd.concat(list(batches)), key[1]
+        if not key[0]:
+            # Digests are 32 characters long each.
+            (known,) = state.get if state.exists else ("",)
+            seen = {known[i : i + 32] for i in range(0, len(known), 32)}
+            rows = rows.drop_duplicates("digest")
+            rows = rows[~rows["digest"].isin(seen)]
+            state.update((known + "".join(rows["digest"]),))
+            closes = MONTH_START_MICROS // 1000 + (int(step) + max_lag) * HOUR_MS
+            state.setTimeoutTimestamp(max(closes, state.getCurrentWatermarkMs() + 1))
+        if len(rows):
+            fraud = rows["fraud_prediction"] == 1.0
+            counted = pd.DataFrame({"nameDest": rows["nameDest"], "n": 1, "n_fraud": fraud.astype(int), "fraud_amount": rows["amount"].where(fraud, 0.0)})
+            found = counted.groupby("nameDest", as_index=False).sum()
+            n = found.pop("n")
+            if key[0]:
+                found = found.assign(n_fraud=0, fraud_amount=0.0)
+            yield found.assign(step=step, n_messages=0 if key[0] else n, n_too_late=n if key[0] else 0)[_COUNTED]
+
+    grouped = scored.select("*", too_late, bucket).groupBy("too_late", "step", "bucket")
+    return grouped.applyInPandasWithState(count_new, _HOUR_COUNTS, "digests string", "append", GroupStateTimeout.EventTimeTimeout)
+
+
+_COUNTED = [field.split()[0] for field in _HOUR_COUNTS.split(", ")]
+
+
+def read_recipient_hours(spark: SparkSession, path: str) -> DataFrame:
+    """One row per hour and recipient from the rows of :func:`recipient_hours` written below ``path``."""
+    return spark.read.parquet(path).groupBy("step", "nameDest").agg(*(F.sum(c).alias(c) for c in _COUNTED[2:]))
+
+
 def start_offsets(messages: DataFrame) -> DataFrame:
     """Latest offset per topic partition: one row per partition."""
     return messages.groupBy("partition_no").agg(F.max("msg_offset").alias("start_after"))
