@@ -10,7 +10,7 @@ table of pieces; texts are then runs of the joined bytes.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession, functions as F
 from tokenizers import Tokenizer
 
-MAX_TABLE_CHARS = 4_000_000
+MAX_TABLE_CHARS = 2_000_000
+#: Words encoded, and words joined with their ids, at a time.
+_ENCODED, _JOINED = 4096, 200_000
 #: What counts as white space.
 _WHITE = r"\x09-\x0D\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 #: A word with the white space before it. Only a blank or a line break ends a
@@ -36,6 +38,16 @@ def ends_of(lists: pa.Array) -> np.ndarray:
     return np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False), dtype=np.int64))
 
 
+def parts_of(texts: pa.Array, words: int = _JOINED) -> Iterator[pa.Array]:
+    """Consecutive texts, given as lists of words, of at most so many words together
+    (or one longer text), so that memory doesn't follow Spark's batches."""
+    ends, row = ends_of(texts), 0
+    while row < len(texts):
+        stop = max(row + 1, int(np.searchsorted(ends, ends[row] + words, "right")) - 1)
+        yield texts.slice(row, stop - row)
+        row = stop
+
+
 class WordTable:
     """The ids of every distinct word met so far.
 
@@ -57,14 +69,18 @@ class WordTable:
             self.chars = 0
         found = list(map(self.known.get, words))
         new = [word for word, ids in zip(words, found) if ids is None]
+        for i in range(0, len(new), _ENCODED):
+            self.known.update(zip(new[i : i + _ENCODED], self.encode(new[i : i + _ENCODED])))
         if new:
-            self.known.update(zip(new, self.encode(new)))
             self.chars += sum(map(len, new))
             found = list(map(self.known.__getitem__, words))
         return found
 
     def join(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, given as a list of words."""
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *map(self._join, parts_of(texts))])
+
+    def _join(self, texts: pa.Array) -> pa.Array:
         words = texts.flatten().dictionary_encode()
         found = self.look_up(words.dictionary.to_pylist())
         ends = np.append(0, np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) // 4))
