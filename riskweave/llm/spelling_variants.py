@@ -3,11 +3,10 @@
 One changed letter spoils at most one of two disjoint bigrams. So every word
 picks two such bigrams, its pivots, from its rarest ones (dynamic programming
 finds the pair that is rarest together), and looks them up among the rarest
-bigrams of other words, its gram prefix. The change lies either before the
-pivot that stays or behind it; up to it, or from it on, both words are equal.
-That fixes the place of the match, counted from the start or the end, and keeps
-the lookup near the words that do differ by one letter. An edit distance then
-decides.
+bigrams of other words, their gram prefixes. A pivot that stays keeps its
+distance from the start or the end of the word, and most of the word around it
+is equal; the lookup asks for both, so it meets few words that differ by more
+than one letter. An edit distance then decides.
 """
 
 from __future__ import annotations
@@ -58,6 +57,34 @@ def pivotal_grams(grams: list[int], places: list[int], counts: dict[int, int]) -
     return best[1], best[2]
 
 
+def unchanged_parts(places: str, lengths: list[Column]) -> Column:
+    """Keys that ``word`` shares with a word of one of ``lengths``, one edit away,
+    which has one of the bigrams at ``places`` too.
+
+    The edit lies behind the bigram or before it, so the bigram stands equally far
+    from the start or the end. The side with the edit has two halves, of which one
+    is equal as well. Each key is the bigram, its equal side and that half.
+    """
+    word = F.col("word")
+
+    def start(n: Column) -> Column:
+        return F.substring(word, F.lit(1), n)
+
+    def end(n: Column) -> Column:
+        return F.substring(word, F.length(word) - n + 1, n)
+
+    def keys(place: Column) -> Column:
+        found = []
+        for n in lengths:
+            for case, (near_side, far_side, fixed) in enumerate(((start, end, place + 2), (end, start, F.length(word) - place))):
+                half = F.floor((n - fixed) / 2).cast("int")
+                parts = ((near_side(fixed + half), F.lit("")), (near_side(fixed), far_side(n - fixed - half)))
+                found += [F.when(n >= fixed, F.xxhash64(F.lit(2 * case + k), n, *p)) for k, p in enumerate(parts)]
+        return F.array_compact(F.array(*found))
+
+    return F.array_distinct(F.flatten(F.transform(places, keys)))
+
+
 def near_words(counted: DataFrame) -> DataFrame:
     """``word``, ``n``, ``near`` and ``near_n`` for any two words of ``counted``
     (distinct ``word`` and its ``n``) that one inserted, deleted or replaced
@@ -80,18 +107,8 @@ def near_words(counted: DataFrame) -> DataFrame:
     chosen = F.arrow_udf(choose, "struct<prefix: array<int>, pivots: array<int>>").asNondeterministic()
     words = stored(counted.select("word", "n", chosen("word").alias("grams")).select("word", "n", "grams.*"), "spelling-grams")
     length = F.length("word")
-
-    def equal_sides(places: str, lengths: list[Column]) -> Column:
-        """Keys of the part up to and from each gram on, for words of these lengths."""
-
-        def keys(place: Column) -> Column:
-            upto, onwards = F.substring(F.col("word"), F.lit(1), place + 2), F.substring(F.col("word"), place + 1, length)
-            return F.array(*(F.xxhash64(F.lit(side), part, n) for n in lengths for side, part in (("upto", upto), ("onwards", onwards))))
-
-        return F.array_distinct(F.flatten(F.transform(places, keys)))
-
-    asking = words.select("word", "n", F.explode(equal_sides("pivots", [length - 1, length, length + 1])).alias("key"))
-    asked = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.explode(equal_sides("prefix", [length])).alias("key"))
+    asking = words.select("word", "n", F.explode(unchanged_parts("pivots", [length - 1, length, length + 1])).alias("key"))
+    asked = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.explode(unchanged_parts("prefix", [length])).alias("key"))
     met = asking.join(asked, "key").where((F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
     turned = met.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     return met.drop("key").unionByName(turned).distinct()
