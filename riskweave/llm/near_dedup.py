@@ -78,7 +78,8 @@ def sketches_of(texts: pa.Array) -> pa.Array:
         rows = len(block.first) - 1
         owner, hashes, counts = weighted_shingles(block)
         prints.append(fingerprints(owner, hashes, rows).ravel())
-        slots = sketch(owner, hashes, counts, rows)[np.diff(block.first) > 0]
+        # Copies are judged by their distinct shingles, so these weigh the same in the sketch.
+        slots = sketch(owner, hashes, np.ones_like(counts), rows)[np.diff(block.first) > 0]
         bands = slots.reshape(-1, SLOTS // BAND_SLOTS, BAND_SLOTS)
         key = np.broadcast_to(np.arange(bands.shape[1], dtype=np.uint64), bands.shape[:2])
         for k in range(BAND_SLOTS):

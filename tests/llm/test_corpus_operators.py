@@ -123,3 +123,14 @@ def test_toxicity_with_one_class_or_no_labels(spark):
         model = toxicity.fit(documents, spark.createDataFrame(labels, "doc_id long, toxic int"))
         assert [r["score"] for r in toxicity.scored(documents, model).collect()] == [0.0] * 3
         assert toxicity.without_toxic(documents, model).columns == documents.columns
+
+
+def test_a_repeated_word_hides_no_near_copy(spark):
+    """Copies are judged by distinct shingles, however often a text repeats one."""
+    draw = random.Random(9)
+    rows = []
+    for i in range(12):
+        text = " ".join("".join(draw.choice("abcdefgh") for _ in range(6)) for _ in range(300))
+        rows += [(2 * i, text), (2 * i + 1, f"{text} {'spam ' * 3000}")]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i - i % 2 for i in range(24)}
