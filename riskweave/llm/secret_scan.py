@@ -3,8 +3,9 @@
 Three fixed patterns catch the usual shapes: a password-like name with a
 value, a cloud access key, a long hexadecimal string. On top of them a small
 lexer reads assignments of source and configuration syntax as name-literal
-pairs and follows constants: in ``K = "x7..."`` and later ``db_password = K``
-the literal belongs to both names. A literal is reported when the names it
+pairs and follows constants, also over several names: in ``K = "x7..."`` and later
+``db_password = K`` the literal belongs to both names. A private key in PEM form
+is a secret whatever it is assigned to. A literal is reported when the names it
 reaches are sensitive and it looks like a value rather than a word.
 """
 
@@ -37,9 +38,14 @@ _TYPED = rf""":[\x20\t]*+{_TYPE}(?:[\x20\t]*+\|[\x20\t]*+{_TYPE})*+(?=[\x20\t]++
 _PAIR = re.compile(
     r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["'\])]{0,2}[\x20\t]*+"""
     rf"""(?:{_TYPED})?(?::=|=>|[:=](?!=))[\x20\t]*+"""
-    r"""(?:"(?!")([^"\\\n]*+(?:\\.[^"\\\n]*+)*+)"|'(?!')([^'\\\n]*+(?:\\.[^'\\\n]*+)*+)'|([^\s"',;(){}\[\]]++))""",
-    re.A,
+    # A call may stand around the string, with another string first: getenv("NAME", "default").
+    r"""(?:[\w.]++\((?:[\x20\t]*+["'][^"'\n]*+["'][\x20\t]*+,)?[\x20\t]*+(?=[bBrRuUfF]{0,2}["']))?+(?:[bBrRuUfF]{1,2}(?=["']))?+"""
+    r"""(?:\"{3}([^"\\]*+(?:(?:\\.|"(?!""))[^"\\]*+)*+)\"{3}|'{3}([^'\\]*+(?:(?:\\.|'(?!''))[^'\\]*+)*+)'{3}"""
+    r"""|"(?!")([^"\\\n]*+(?:\\.[^"\\\n]*+)*+)"|'(?!')([^'\\\n]*+(?:\\.[^'\\\n]*+)*+)'|([^\s"',;(){}\[\]]++))""",
+    re.A | re.S,
 )
+_BARE = 6  # the group of a word without quotes
+_PRIVATE_KEY = re.compile(r"-----BEGIN[A-Z\x20]*+PRIVATE KEY-----.*?-----END[A-Z\x20]*+PRIVATE KEY-----", re.S)
 #: Parts of names and how strongly they suggest a secret.
 NAME_WEIGHTS = {
     "password": 3, "passwd": 3, "pwd": 3, "passphrase": 3, "secret": 3, "credential": 3, "credentials": 3, "apikey": 3,
@@ -76,17 +82,20 @@ def _literals(text: str, begun: set[int]) -> list[Span]:
     """Literals that read as secrets, and all quoted ones at whose start, in
     ``begun``, a fixed pattern already found a secret."""
     pairs = [(m[1], m.lastindex, *m.span(m.lastindex)) for m in _PAIR.finditer(text)]
-    literal = {name: i for i, (name, group, start, end) in enumerate(pairs) if group < 4 or value_score(text[start:end])}
     scores = [name_score(name) for name, *_ in pairs]
+    latest: dict[str, int] = {}
+    sources = []  # the nearest earlier assignment of the name that a pair is set from
+    for i, (name, group, start, end) in enumerate(pairs):
+        sources.append(latest.get(text[start:end]) if group == _BARE else None)
+        latest[name] = i
     for i in range(len(pairs) - 1, -1, -1):  # a later name lends its weight to the constant it is set from
-        _, group, start, end = pairs[i]
-        source = literal.get(text[start:end]) if group == 4 else None
-        if source is not None and source < i:
-            scores[source] = max(scores[source], scores[i])
-    return [
+        if sources[i] is not None:
+            scores[sources[i]] = max(scores[sources[i]], scores[i])
+    keys = _PRIVATE_KEY.finditer(text) if "PRIVATE KEY-----" in text else ()
+    return [Span("literal", *m.span(), m.start()) for m in keys] + [
         Span("literal", start, end, start)
         for (name, group, start, end), score in zip(pairs, scores)
-        if (group < 4 and start in begun) or (score >= 2 and (worth := value_score(text[start:end])) and score + worth >= 4)
+        if (group < _BARE and start in begun) or (score >= 2 and (worth := value_score(text[start:end])) and score + worth >= 4)
     ]
 
 
@@ -96,7 +105,7 @@ def find_secrets(text: str | None) -> list[Span]:
         return []
     found = [Span("assign", *m.span(), m.start(2)) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= _MIN_ASSIGNED]
     found += [Span(kind, *m.span(), m.start()) for kind, pattern in (("access", _ACCESS), ("hex", _HEX)) for m in pattern.finditer(text)]
-    if "=" in text or ":" in text:
+    if "=" in text or ":" in text or "PRIVATE KEY" in text:
         base = list(found)
         literals = _literals(text, {b.value_start for b in base if b.kind == "assign"})
         found += [s for s in literals if not any(b.start <= s.start and s.end <= b.end for b in base)]
