@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from riskweave.llm import decontamination, language_id, near_dedup, paragraph_dedup, piece_encoding, rule_ledger, secret_scan, suffix_dedup, token_alignment, toxicity, word_encoding
+from riskweave.llm import decontamination, host_reputation, language_id, near_dedup, page_quality, paragraph_dedup, piece_encoding, rule_ledger, secret_scan, suffix_dedup, token_alignment, toxicity, word_encoding
 from riskweave.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -78,6 +78,12 @@ def find_benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def judge_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether to take each page: by rules, else by the quality of all pages of its host."""
+    pages = read_table(spark, base_dir, "pages")
+    return host_reputation.judge_urls(pages, page_quality.page_outcomes(pages))
+
+
 def find_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Secrets of every document: counts per fixed pattern, and all spans."""
     found = read_table(spark, base_dir, "documents").select("doc_id", secret_scan.secrets(F.col("text")).alias("spans"))
@@ -118,16 +124,10 @@ def encode_words(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def align_tokenizers(spark: SparkSession, base_dir: str) -> DataFrame:
     """How the tokens of two tokenizers group in every document, and how usual its links are."""
-    groups = token_alignment.aligned(spark, F.col("text"), byte_model(), piece_model())
-    aligned = read_table(spark, base_dir, "documents").select("doc_id", groups.alias("groups"))
-
-    def tokens(side: str) -> Column:
-        return F.aggregate("groups", F.lit(0).cast("long"), lambda n, g: n + F.size(g[side])).alias(f"n_{side}")
-
-    listed = F.array_join(F.transform("groups", lambda g: F.concat(_decimal(g["a"]), F.lit("|"), _decimal(g["b"]))), ";")
-    digest = F.when(F.size("groups") > 0, F.sha2(listed, 256)).otherwise("").alias("groups_sha256")
-    described = aligned.select("doc_id", tokens("a"), tokens("b"), F.size("groups").cast("long").alias("n_groups"), digest, "groups")
-    return token_alignment.link_counts(described).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    kept = ["doc_id", "n_a", "n_b", "n_groups", digest]
+    counts = token_alignment.link_counts(read_table(spark, base_dir, "documents"), F.col("text"), byte_model(), piece_model(), kept)
+    return counts.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def find_repeated_paragraphs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ _PAIR = re.compile(
     re.A | re.S,
 )
 _BARE = 6  # the group of a word without quotes
-_PRIVATE_KEY = re.compile(r"-----BEGIN[A-Z\x20]*+PRIVATE KEY-----.*?-----END[A-Z\x20]*+PRIVATE KEY-----", re.S)
+_PRIVATE_KEY = re.compile(r"-----BEGIN[A-Z\x20]*PRIVATE KEY-----.*?-----END[A-Z\x20]*PRIVATE KEY-----", re.S)
 #: Parts of names and how strongly they suggest a secret.
 NAME_WEIGHTS = {
     "password": 3, "passwd": 3, "pwd": 3, "passphrase": 3, "secret": 3, "credential": 3, "credentials": 3, "apikey": 3,

@@ -14,7 +14,7 @@ So a pair that every text holds costs one row per batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F,
 
 from riskweave.llm.piece_encoding import MARK, ChunkEncoder
 from riskweave.llm.stored import stored
-from riskweave.llm.word_encoding import WordTable, ends_of, joined_bytes, once, piece_bytes, word_encoder, words_of
+from riskweave.llm.word_encoding import MAX_TABLE_CHARS, WordTable, ends_of, joined_bytes, once, parts_of, piece_bytes, word_encoder, words_of
 
 GROUPS = "array<struct<a: array<int>, b: array<int>>>"
 
@@ -85,9 +85,10 @@ class _Aligner:
         def encode_texts(texts: list[str]) -> list[bytes]:
             return [np.array(ids, np.int32).tobytes() for ids in pieces.encode([t[1:] for t in texts], num_threads=1)]
 
-        self.a = WordTable(word_encoder(byte_model, special=False))
-        self.b = WordTable(encode_pieces if self.separable else encode_texts)
+        self.a = WordTable(word_encoder(byte_model, special=False), MAX_TABLE_CHARS // 2)
+        self.b = WordTable(encode_pieces if self.separable else encode_texts, MAX_TABLE_CHARS // 2)
         self.a_pieces = piece_bytes(byte_model)
+        self.spelt_ids = pa.array([f"{i}{mark}".encode() for i in range(max(len(self.a_pieces), pieces.get_piece_size())) for mark in _MARKS], pa.large_binary())
         self.b_pieces = pa.array([_spelling(pieces, i) for i in range(pieces.get_piece_size())], pa.large_binary())
 
     def align(self, words: pa.Array) -> pa.Array:
@@ -101,6 +102,10 @@ def _spelling(pieces: sentencepiece.SentencePieceProcessor, i: int) -> bytes:
     return bytes([int(piece[1:-1], 16)]) if pieces.is_byte(i) else piece.replace(MARK, " ").encode()
 
 
+def _words(text: Column) -> Column:
+    return words_of(F.when(F.length(text) > 0, F.concat(F.lit(" "), text)))
+
+
 def aligned(spark: SparkSession, text: Column, byte_model: str, piece_model: bytes) -> Column:
     """The groups of linked tokens of each whole text: ids of a byte-level model
     in ``a``, ids of a SentencePiece model in ``b``.
@@ -111,12 +116,12 @@ def aligned(spark: SparkSession, text: Column, byte_model: str, piece_model: byt
     such as a text with the second model's own marker for blanks.
     """
     shared = spark.sparkContext.broadcast((byte_model, piece_model))
-    spaced = F.when(F.length(text) > 0, F.concat(F.lit(" "), text))
 
     def align(words: pa.Array) -> pa.Array:
-        return once("aligner", shared.value, _Aligner).align(words)
+        aligner = once("aligner", shared.value, _Aligner)
+        return pa.concat_arrays([aligner.align(part) for part in (*parts_of(words), words.slice(0, 0))])
 
-    return F.arrow_udf(align, GROUPS).asNondeterministic()(words_of(spaced))
+    return F.arrow_udf(align, GROUPS).asNondeterministic()(_words(text))
 
 
 def linked_ids(groups: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -132,31 +137,61 @@ def linked_ids(groups: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return text[group], left << 32 | right
 
 
+_DESCRIBED = ("groups", "n_a", "n_b", "n_groups")
 _ADDED = ("n_links", "n_best", "count_sum")
-_BATCH = "block long, links array<int>, times array<int>, pairs array<struct<pair: long, texts: int>>"
-
-
-def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links by their place in the batch's list of distinct pairs, which its first row carries."""
-    task = TaskContext.get().partitionId()
-    for number, batch in enumerate(b for b in batches if b.num_rows):
-        text, pair = linked_ids(batch["groups"])
-        pairs = pa.array(pair).dictionary_encode()
-        size = max(1, len(pairs.dictionary))
-        own, times = np.unique(text * size + pairs.indices.to_numpy(), return_counts=True)
-        links, owner = (own % size).astype(np.int32), own // size
-        texts = np.bincount(links, minlength=len(pairs.dictionary)).astype(np.int32)
-        ends = pa.array(np.searchsorted(owner, np.arange(batch.num_rows + 1)).astype(np.int32))
-        first = pa.array(np.where(np.arange(batch.num_rows + 1) > 0, len(pairs.dictionary), 0).astype(np.int32))
-        listed = pa.StructArray.from_arrays([pairs.dictionary, pa.array(texts[: len(pairs.dictionary)])], names=["pair", "texts"])
-        columns = [
-            batch["row"],
-            pa.array(np.full(batch.num_rows, task << 32 | number, np.int64)),
-            pa.ListArray.from_arrays(ends, pa.array(links)),
-            pa.ListArray.from_arrays(ends, pa.array(times.astype(np.int32))),
-            pa.ListArray.from_arrays(first, listed),
-        ]
-        yield pa.RecordBatch.from_arrays(columns, names=["row", "block", "links", "times", "pairs"])
+_LISTED = "groups string, n_a long, n_b long, n_groups long, block long, links array<int>, times array<int>, pairs array<struct<pair: long, texts: int>>"
+#: Links whose distinct pairs share one list.
+_BLOCK_LINKS = 1_500_000
+#: Vocabularies have up to a million ids.
+_ID_BITS = 20
+
+
+def _distinct(groups: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text and id pair of every distinct link, and how often the text has it."""
+    text, pair = linked_ids(groups)
+    # Text and both ids fit one number, which sorts faster than three.
+    links, times = np.unique(text << 2 * _ID_BITS | pair >> 32 << _ID_BITS | pair & 0xFFFFFFFF, return_counts=True)
+    a, b = links >> _ID_BITS & (1 << _ID_BITS) - 1, links & (1 << _ID_BITS) - 1
+    return links >> 2 * _ID_BITS, a << 32 | b, times.astype(np.int32)
+
+
+def groups_text(groups: pa.Array, ids: pa.Array) -> pa.Array:
+    """Each text's groups as ``a1,a2|b1;a3|b2,b3``, empty without groups.
+
+    ``ids`` spells every number from 0 on with each of the marks that can follow it.
+    """
+    flat = groups.flatten()
+    sides = [flat.field(side) for side in ("a", "b")]
+    ends = [ends_of(side) for side in sides]
+    begun = ends[0] + ends[1]  # a group's A ids come first, then its B ids
+    spelt = np.zeros(begun[-1], np.int64)
+    for k, (side, end) in enumerate(zip(sides, ends)):
+        n = np.diff(end)
+        at = np.arange(end[-1]) + np.repeat(begun[:-1] - end[:-1] + (np.diff(ends[0]) if k else 0), n)
+        spelt[at] = side.flatten().to_numpy().astype(np.int64) * len(_MARKS)
+        spelt[at[end[1:] - 1]] += 1 + k
+    texts = begun[ends_of(groups)]
+    spelt[texts[1:][np.diff(texts) > 0] - 1] += 1  # nothing follows a text's last id
+    lists = pa.LargeListArray.from_arrays(pa.array(texts), pa.array(spelt))
+    return joined_bytes(ids, lists).cast(pa.large_string()).cast(pa.string())
+
+
+_MARKS = (",", "|", ";", "")
+
+
+def _listed(parts: list[tuple[pa.Array, pa.Array, tuple]], block: int) -> Iterator[pa.RecordBatch]:
+    """Rows with their links by place in one list of the parts' distinct pairs, which the first row carries."""
+    pairs, places = np.unique(np.concatenate([found[1] for *_, found in parts]), return_inverse=True)
+    listed = pa.StructArray.from_arrays([pa.array(pairs), pa.array(np.bincount(places, minlength=len(pairs)).astype(np.int32))], names=["pair", "texts"])
+    at = 0
+    for row, described, (text, _, times) in parts:
+        ends = pa.array(np.searchsorted(text, np.arange(len(row) + 1)).astype(np.int32))
+        links = places[at : at + len(text)].astype(np.int32)
+        at += len(text)
+        lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.full(len(row), len(listed))).astype(np.int32)), listed)
+        columns = [row, *described, pa.array(np.full(len(row), block)), *(pa.ListArray.from_arrays(ends, pa.array(v)) for v in (links, times)), lists]
+        yield pa.RecordBatch.from_arrays(columns, names=["row", *_DESCRIBED, "block", "links", "times", "pairs"])
+        listed = listed.slice(0, 0)
 
 
 def _summed(texts: pa.Table, pairs: pa.Table) -> pa.Table:
@@ -170,24 +205,49 @@ def _summed(texts: pa.Table, pairs: pa.Table) -> pa.Table:
     return pa.table([texts["row"], *(pa.array(np.diff(s)) for s in sums)], names=["row", *_ADDED])
 
 
-def link_counts(texts: DataFrame) -> DataFrame:
-    """All columns of ``texts`` but ``groups``, and sums over the links within them.
+def link_counts(texts: DataFrame, text: Column, byte_model: str, piece_model: bytes, keep: Sequence[str | Column] = ("*",)) -> DataFrame:
+    """The columns ``keep`` of ``texts``, and sums over the links within each ``text``.
 
-    A pair of ids counts as many texts as hold it linked. ``n_links`` is the
-    number of links, ``n_best`` those whose pair has the highest count of its A
-    id, ties included, and ``count_sum`` the sum of their pairs' counts. Columns
-    of these names are replaced. Every row is a text of its own, repeated rows too.
+    ``keep`` may also use ``groups``, the text's groups spelt as
+    ``a1,a2|b1;a3|b2,b3``, and the numbers ``n_a``, ``n_b`` and ``n_groups`` of its
+    tokens and groups; these stand in for columns of their names. A pair of ids counts as many texts as hold it linked.
+    ``n_links`` is the number of links, ``n_best`` those whose pair has the highest
+    count of its A id, ties included, and ``count_sum`` the sum of their pairs'
+    counts. Every row is a text of its own, repeated rows too; a text without
+    groups has zeros.
     """
-    kept = [f for f in texts.schema.fields if f.name not in ("groups", *_ADDED)]
-    row = T.StructType([T.StructField("row", T.StructType(kept))])
-    packed = texts.select(F.struct(*(F.col(f"`{f.name}`") for f in kept)).alias("row"), "groups")
-    schema = T.StructType([*row.fields, *T._parse_datatype_string(_BATCH).fields])
-    batches = stored(packed.mapInArrow(_listed, schema), "links")
+    shared = texts.sparkSession.sparkContext.broadcast((byte_model, piece_model))
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = once("aligner", shared.value, _Aligner)
+        parts, block = [], TaskContext.get().partitionId() << 32
+        for batch in batches:
+            row = 0
+            for words in parts_of(batch["words"]):
+                groups = aligner.align(words)
+                begun = ends_of(groups)
+                flat = groups.flatten()
+                numbers = [np.diff(ends_of(flat.field(side))[begun]) for side in "ab"] + [np.diff(begun)]
+                described = [groups_text(groups, aligner.spelt_ids), *map(pa.array, numbers)]
+                parts.append((batch["row"].slice(row, len(words)), described, _distinct(groups)))
+                row += len(words)
+                if sum(len(found[0]) for *_, found in parts) >= _BLOCK_LINKS:
+                    yield from _listed(parts, block)
+                    parts, block = [], block + 1
+        if parts:
+            yield from _listed(parts, block)
+
+    kept = F.struct(*(F.col(f"`{c}`") for c in texts.columns if c not in (*_DESCRIBED, "_place"))).alias("row")
+    packed = texts.select(kept, _words(text).alias("words"))
+    schema = T.StructType([packed.schema["row"], *T._parse_datatype_string(_LISTED).fields])
+    linked = packed.mapInArrow(link, schema).select("row.*", *_DESCRIBED, F.struct(*schema.names[5:]).alias("_place"))
+    row = F.struct(*keep) if tuple(keep) != ("*",) else F.struct(*(F.col(f"`{c}`") for c in linked.columns[:-1]))
+    batches = stored(linked.select(row.alias("row"), "_place.*"), "links")
     entries = batches.select(F.col("block").alias("batch"), F.posexplode("pairs").alias("place", "entry")).select("batch", "place", "entry.*")
     counts = entries.groupBy("pair").agg(F.sum("texts").alias("count"))
     # An id has at most as many partners as the other vocabulary has ids.
     most = F.max("count").over(Window.partitionBy(F.shiftright("pair", 32)))
     found = entries.join(counts.withColumn("best", (F.col("count") == most).cast("long")), "pair").select("batch", "place", "count", "best")
-    result = T.StructType([*row.fields, *(T.StructField(c, T.LongType()) for c in _ADDED)])
+    result = T.StructType([batches.schema["row"], *(T.StructField(c, T.LongType()) for c in _ADDED)])
     by_block = batches.drop("pairs").groupBy("block").cogroup(found.groupBy("batch"))
     return by_block.applyInArrow(_summed, result).select("row.*", *_ADDED)

@@ -81,7 +81,8 @@ def plain_groups(text):
 def test_groups_and_link_counts_match_plain_python(spark, documents):
     short = documents.where("text is null or length(text) < 1000")
     groups = token_alignment.aligned(spark, F.col("text"), byte_model(), piece_model())
-    rows = token_alignment.link_counts(short.select("*", groups.alias("groups"), groups.alias("found"))).collect()
+    kept = ["text", "block", F.col("groups").alias("found"), "alone", "n_a", "n_b", "n_groups"]
+    rows = token_alignment.link_counts(short.withColumn("alone", groups), F.col("text"), byte_model(), piece_model(), kept).collect()
     assert len(rows) == short.count()
     want = [plain_groups(r["text"]) for r in rows]
     links = [[(x, y) for a, b in g for x in a for y in b] for g in want]
@@ -90,7 +91,9 @@ def test_groups_and_link_counts_match_plain_python(spark, documents):
     for (a, _), n in texts.items():
         most[a] = max(most[a], n)
     for row, group, own in zip(rows, want, links):
-        assert [(g["a"], g["b"]) for g in row["found"]] == group
+        assert [(g["a"], g["b"]) for g in row["alone"]] == group
+        assert row["found"] == ";".join("|".join(",".join(map(str, side)) for side in pair) for pair in group)
+        assert (row["n_a"], row["n_b"], row["n_groups"]) == (sum(len(a) for a, _ in group), sum(len(b) for _, b in group), len(group))
         assert row["n_links"] == len(own) and row["count_sum"] == sum(texts[p] for p in own)
         assert row["n_best"] == sum(texts[p] == most[p[0]] for p in own)
         assert row["block"] == "x"
@@ -100,4 +103,4 @@ def test_very_long_texts_and_empty_tables_align(spark, documents):
     groups = token_alignment.aligned(spark, F.col("text"), byte_model(), piece_model())
     long = documents.where("length(text) > 1000").select("text", groups.alias("groups")).collect()
     assert len(long) == 2 and all(r["groups"] for r in long)
-    assert token_alignment.link_counts(documents.limit(0).select("doc_id", groups.alias("groups"))).count() == 0
+    assert token_alignment.link_counts(documents.limit(0), F.col("text"), byte_model(), piece_model()).count() == 0
