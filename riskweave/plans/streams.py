@@ -135,7 +135,7 @@ def replay_and_score(
     spark: SparkSession,
     base_dir: str,
     starting: str = "earliest",
-    max_files_per_trigger: int | None = None,
+    max_messages_per_batch: int | None = None,
     source_options: dict[str, str] | None = None,
     sink_options: dict[str, str] | None = None,
 ) -> DataFrame:
@@ -143,15 +143,16 @@ def replay_and_score(
     score that topic with the live model, write JSON records to the output topic.
 
     Both topics are message folders. Lines that are not one JSON object never
-    reach the input; their number is logged. ``max_files_per_trigger`` bounds a batch.
+    reach the input; their number is logged. With ``max_messages_per_batch``
+    the topic is written in files of that many messages, and a batch takes one.
     """
     run = new_run_dir(spark, "replay-and-score")
     numbered = read_table(spark, base_dir, "replay_lines").withColumns(
         {"partition_no": F.spark_partition_id(), "msg_offset": F.monotonically_increasing_id()}
     )
-    replayed = replay_to_folder(numbered, f"{run}/input", keep=("partition_no", "msg_offset"))
+    replayed = replay_to_folder(numbered, f"{run}/input", keep=("partition_no", "msg_offset"), max_messages_per_file=max_messages_per_batch or 0)
     log.info("published the accepted lines and skipped %d", replayed.skipped)
-    topic = read_message_folder_stream(spark, f"{run}/input", max_files_per_trigger, **(source_options or {}))
+    topic = read_message_folder_stream(spark, f"{run}/input", 1 if max_messages_per_batch else None, **(source_options or {}))
     messages = jobs.from_position(topic, replayed.published, f"{run}/position", starting)
     scored = scored_with_values(messages, stored_model(spark, base_dir, "live_forest"))
     jobs.run_available(scored.select("value", *OUTPUT_FIELDS), f"{run}/output", f"{run}/checkpoint", options=sink_options)

@@ -145,7 +145,7 @@ def test_replayed_lines_score_as_without_a_topic(spark, small_dir):
     want = Counter(map(tuple, direct.collect()))
     assert want
     assert Counter(map(tuple, streams.replay_and_score(spark, small_dir).collect())) == want
-    assert Counter(map(tuple, streams.replay_and_score(spark, small_dir, max_files_per_trigger=1).collect())) == want
+    assert Counter(map(tuple, streams.replay_and_score(spark, small_dir, max_messages_per_batch=15).collect())) == want
     assert streams.replay_and_score(spark, small_dir, starting="latest").count() == 0
 
 

@@ -36,6 +36,8 @@ def test_replay_sink_holds_accepted_lines_only(spark, tmp_path):
     result = replay.replay_to_folder(lines, str(tmp_path / "sink"))
     assert [bytes(r["value"]) for r in spark.read.parquet(str(tmp_path / "sink")).collect()] == [b'{"step":1}']
     assert result.skipped == len(LINES) - 1
+    small = replay.replay_to_folder(lines, str(tmp_path / "small"), max_messages_per_file=1).published
+    assert small.count() == result.published.count() == small.select(F.input_file_name()).distinct().count()
     nothing = replay.replay_to_folder(lines.limit(0), str(tmp_path / "empty"))
     assert (nothing.published.count(), nothing.skipped) == (0, 0)
 
