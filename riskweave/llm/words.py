@@ -133,6 +133,16 @@ def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return values
 
 
+def least_in_window(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Index of the least of every ``width`` consecutive hashes, by the first one's
+    index. Of equal hashes the later one counts. ``width`` is a power of two."""
+    low = np.uint64(0xFFFFF)
+    index = np.arange(len(hashes))
+    least = _slide((hashes & ~low) | (low - (index & 0xFFFFF).astype(np.uint64)), width, np.minimum)
+    at = (low - (least & low)).astype(np.int64)
+    return index[: len(least)] + ((at - index[: len(least)]) & 0xFFFFF)
+
+
 def anchors(hashes: np.ndarray, owner: np.ndarray, width: int) -> np.ndarray:
     """Indexes of the least of any ``width`` consecutive hashes of a text.
 
