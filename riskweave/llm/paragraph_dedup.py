@@ -1,13 +1,16 @@
 """Near-duplicate paragraphs across documents, by MinHash banding.
 
-Paragraphs end at line breaks. Long ones are also divided at words chosen by
-their surroundings, so that a passage pasted into the middle of another
-paragraph still yields whole parts of its own. Each part has a few one-value
-bands, the least hashes of its five-word shingles: tuned for recall, since
-every collision is checked by the exact Jaccard similarity. Equal parts need no
-check. Linked parts form components; in each, the first document's part stays
-and the others are marked for removal. Short boilerplate is left alone: a
-passage counts only if its adjoining parts add up to enough words.
+Paragraphs end at line breaks. Equal ones are reduced to one text first; the
+different ones are banded by MinHash, colliding ones are joined and checked by
+the exact Jaccard similarity of their five-word shingles, and linked paragraphs
+form components. Where a component spans several documents, the first document
+keeps its paragraph and the others are marked for removal.
+
+A passage may also be pasted into the middle of another paragraph. So texts are
+divided once more at words chosen by their surroundings, into parts that are
+the same wherever the passage stands; parts that other documents hold word for
+word are marked too. Finds that adjoin are one passage, and short boilerplate is
+left alone.
 """
 
 from __future__ import annotations
@@ -18,127 +21,103 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from riskweave.llm.components import connected_components
-from riskweave.llm.neighbours import compare_neighbours
+from riskweave.llm.near_dedup import near_duplicates
 from riskweave.llm.stored import stored
 from riskweave.llm.suffix_dedup import merged_ranges
 from riskweave.llm.words import Block, anchors, mix, window_hashes, word_blocks
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-BANDS = 2  # a power of two, so that a key's last bits can name its band
 PART_WIDTH = 16
 MIN_PASSAGE_WORDS = 16
-MAX_GAP_CHARS = 60
+
+
+def _between(block: Block, cuts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """First and last word (exclusive) of what lies between cuts, text ends included."""
+    start = np.unique(np.concatenate([block.first[:-1], *cuts]))
+    start = start[start < len(block.start)]
+    return start, np.append(start[1:], len(block.start))
+
+
+def paragraphs(block: Block, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last word (exclusive) of every paragraph with enough words."""
+    start, end = _between(block, [np.searchsorted(block.start, np.flatnonzero(block.data == 10))])
+    enough = end - start >= max(min_words, SHINGLE_WORDS)
+    return start[enough], end[enough]
 
 
 def parts(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """First and last word (exclusive) of every paragraph part with a full shingle."""
-    owner = block.owner
+    """First and last word (exclusive) of the parts that cover every text.
+
+    A part shorter than a shingle takes along the words after it.
+    """
     pairs = window_hashes(block.hash, 2)
-    breaks = np.flatnonzero(block.data == 10)
-    cuts = [block.first[:-1], np.searchsorted(block.start, breaks), anchors(pairs, owner[: len(pairs)], PART_WIDTH)]
-    start = np.unique(np.concatenate(cuts))
-    start = start[start < len(block.start)]
-    end = np.append(start[1:], len(block.start))
-    full = end - start >= SHINGLE_WORDS
-    return start[full], end[full]
-
-
-def part_shingles(block: Block, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All shingles of the parts one after another, and where each part's begin."""
-    hashes = window_hashes(block.hash, SHINGLE_WORDS)
-    counts = end - start - SHINGLE_WORDS + 1
-    begin = np.concatenate([[0], np.cumsum(counts)])
-    return hashes[np.repeat(start - begin[:-1], counts) + np.arange(begin[-1])], begin
-
-
-def _emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each part and band; ``part`` identifies the part's words."""
-    for batch in batches:
-        ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-        for block in word_blocks(batch["text"]):
-            start, end = parts(block)
-            if not len(start):
-                continue
-            hashes, begin = part_shingles(block, start, end)
-            row = block.owner[start]
-            place = [block.code_points(block.start[start], row), block.code_points(block.end[end - 1], row)]
-            part = mix(np.add.reduceat(mix(hashes), begin[:-1]) + (end - start).astype(np.uint64))
-            for band in range(BANDS):
-                least = np.minimum.reduceat(mix(hashes + np.uint64(band)), begin[:-1])
-                key = least * np.uint64(BANDS) + np.uint64(band)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), pa.array(part.view(np.int64)), pa.array(ids[block.row + row], pa.int64()),
-                     *(pa.array(p.astype(np.int32)) for p in place), pa.array((end - start).astype(np.int32))],
-                    names=["key", "part", "doc_id", "start", "end", "words"],
-                )
-
-
-_ROW = ("part", "doc_id", "start", "end", "words")
-
-
-def _collisions(piece: pa.RecordBatch) -> pa.RecordBatch:
-    """Neighbours of a bucket that lie in different documents, each with the
-    other's part: equal parts, or parts that remain to be compared."""
-    columns = [piece[name].to_numpy() for name in _ROW]
-    key, part, doc = piece["key"].to_numpy(), columns[0], columns[1]
-    same_part = part[1:] == part[:-1]
-    # Equal parts meet in every band; the first one reports them.
-    hit = np.flatnonzero((key[1:] == key[:-1]) & np.where(same_part, (key[1:] % BANDS == 0) & (doc[1:] != doc[:-1]), True))
-    both, other = np.concatenate([hit, hit + 1]), np.concatenate([hit + 1, hit])
-    return pa.RecordBatch.from_arrays([*(pa.array(c[both]) for c in columns), pa.array(part[other])], names=[*_ROW, "other"])
-
-
-def _shingles_at(texts: pa.Array, starts: pa.Array) -> pa.Array:
-    """Shingles of the parts of each text that begin at the given characters."""
-    out = []
-    for block in word_blocks(texts):
-        start, end = parts(block)
-        hashes, begin = part_shingles(block, start, end)
-        row = block.owner[start]
-        at = block.code_points(block.start[start], row)
-        first = np.searchsorted(row, np.arange(len(block.first)))
-        for r in range(len(block.first) - 1):
-            wanted = set(starts[block.row + r].as_py())
-            out.append([{"start": int(at[i]), "shingles": hashes[begin[i] : begin[i + 1]].view(np.int64)} for i in range(first[r], first[r + 1]) if at[i] in wanted])
-    return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("shingles", pa.list_(pa.int64()))])))
-
-
-def _near_parts(documents: DataFrame, collisions: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs ``part``, ``other`` of different parts that are alike enough."""
-    pairs = collisions.where("part < other").select("part", "other").distinct()
-    places = collisions.where("part <> other").groupBy("part").agg(F.min(F.struct("doc_id", "start")).alias("at"))
-    wanted = places.groupBy("at.doc_id").agg(F.collect_list("at.start").alias("starts"), F.collect_list(F.struct("part", "at.start")).alias("parts"))
-    read = F.arrow_udf(_shingles_at, "array<struct<start: int, shingles: array<long>>>").asNondeterministic()
-    found = documents.join(wanted, "doc_id").select("parts", F.explode(read("text", "starts")).alias("found"))
-    sets = found.select(F.explode("parts").alias("p"), "found").where("p.start = found.start").select("p.part", "found.shingles")
-    sets = stored(sets.dropDuplicates(["part"]), "paragraph-shingles")
-    both = pairs.join(sets, "part").join(sets.select(F.col("part").alias("other"), F.col("shingles").alias("others")), "other")
-    alike = F.size(F.array_intersect("shingles", "others")) / F.size(F.array_union("shingles", "others"))
-    return both.where(alike >= min_similarity).select("part", "other")
+    start, end = _between(block, [anchors(pairs, block.owner[: len(pairs)], PART_WIDTH)])
+    end = np.maximum(end, start + SHINGLE_WORDS)
+    inside = end <= block.first[block.owner[start] + 1]
+    return start[inside], end[inside]
+
+
+def _identities(block: Block, start: np.ndarray, end: np.ndarray, kind: int) -> np.ndarray:
+    """A hash of the words of each range, different for each kind of range."""
+    sums = np.append(np.uint64(0), np.cumsum(mix(window_hashes(block.hash, SHINGLE_WORDS)), dtype=np.uint64))
+    return mix(sums[end - SHINGLE_WORDS + 1] - sums[start] + (2 * (end - start) + kind).astype(np.uint64)).view(np.int64)
+
+
+def _places(min_words: int):
+    """Where each paragraph and part stands."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["doc_id"].to_numpy(zero_copy_only=False)
+            for block in word_blocks(batch["text"]):
+                for kind, (start, end) in enumerate((parts(block), paragraphs(block, min_words))):
+                    if not len(start):
+                        continue
+                    row = block.owner[start]
+                    numbers = (start - block.first[row], end - block.first[row], block.code_points(block.start[start], row), block.code_points(block.end[end - 1], row))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(_identities(block, start, end, kind)), pa.array(ids[block.row + row], pa.int64()), *(pa.array(n.astype(np.int32)) for n in numbers)],
+                        names=["unit", "doc_id", "first_word", "last_word", "start", "end"],
+                    )
+
+    return emit
+
+
+def _texts(min_words: int):
+    """The words of each paragraph, with what lies between them."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in word_blocks(batch["text"]):
+                start, end = paragraphs(block, min_words)
+                if len(start):
+                    data = block.data.tobytes()
+                    texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(block.start[start], block.end[end - 1])]
+                    yield pa.RecordBatch.from_arrays([pa.array(_identities(block, start, end, 1)), pa.array(texts, pa.string())], names=["doc_id", "text"])
+
+    return emit
 
 
 def repeated_paragraphs(documents: DataFrame, min_similarity: float = MIN_SIMILARITY, min_words: int = MIN_PASSAGE_WORDS) -> DataFrame:
-    """Passages whose paragraph parts nearly repeat in other documents.
+    """Passages that other documents have too: paragraphs that nearly repeat
+    there, and pasted text that repeats word for word.
 
     One row for each passage: ``doc_id``; ``start`` and ``end`` (exclusive) in
-    characters; ``words``, those of its matching parts; ``least_doc_id``, the
-    least id among the documents that share any of them. The passage stays where
-    that is its own document and goes elsewhere. Null, empty and never repeated
-    texts have no row; rows without an id are left out, and repeated rows do not
-    count as copies of each other.
+    characters; ``words``, their number; ``least_doc_id``, the least id among
+    the documents that share any of it. The passage stays where that is its own
+    document and goes elsewhere. Null, empty and never repeated texts have no
+    row; rows without an id are left out, and repeated rows do not count as
+    copies of each other.
     """
     known = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    row = "part long, doc_id long, start int, end int, words int"
-    rows = known.mapInArrow(_emit, f"key long, {row}")
-    collisions = compare_neighbours(rows, ["key", "part", "doc_id", "start"], _collisions, f"{row}, other long")
-    near = stored(_near_parts(known, collisions, min_similarity), "paragraph-links")
-    groups = connected_components(near)
-    alike = near.unionByName(near.select(F.col("other").alias("part"), F.col("part").alias("other")))
-    members = collisions.where("part = other").select(*_ROW).unionByName(collisions.where("part <> other").join(alike, ["part", "other"], "left_semi").select(*_ROW)).distinct()
-    grouped = members.join(groups, F.col("part") == F.col("node"), "left").select("doc_id", "start", "end", "words", F.coalesce("component", "part").alias("group"))
-    grouped = stored(grouped, "paragraph-members")
-    first = grouped.groupBy("group").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    placed = grouped.join(first, "group").select("doc_id", "start", "end", "words", "first")
-    return merged_ranges(placed, "start", "end", MAX_GAP_CHARS, F.sum("words").alias("words"), F.min("first").alias("least_doc_id")).where(F.col("words") >= min_words)
+    places = stored(known.mapInArrow(_places(min_words), "unit long, doc_id long, first_word int, last_word int, start int, end int"), "paragraph-places")
+    distinct = stored(known.mapInArrow(_texts(min_words), "doc_id long, text string").dropDuplicates(["doc_id"]), "paragraph-texts")
+    near = near_duplicates(distinct, min_similarity).where("doc_id <> class_id").select(F.col("doc_id").alias("unit"), "class_id")
+    spread = places.groupBy("unit").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("greatest"))
+    spread = stored(spread.join(near, "unit", "left").select("unit", F.coalesce("class_id", "unit").alias("group"), "least", "greatest"), "paragraph-spread")
+    groups = spread.groupBy("group").agg(F.min("least").alias("other"), F.max("greatest").alias("last")).where("other < last")
+    found = places.join(spread.join(groups, "group").select("unit", "other"), "unit")
+    size = (F.max("last_word") - F.min("first_word")).alias("words")
+    passages = merged_ranges(found, "first_word", "last_word", 0, F.min("start").alias("start"), F.max("end").alias("end"), size, F.min("other").alias("least_doc_id"))
+    return passages.where(F.col("words") >= min_words).select("doc_id", "start", "end", "words", "least_doc_id")
