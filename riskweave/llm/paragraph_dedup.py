@@ -1,9 +1,10 @@
 """Near-duplicate paragraphs across documents, by MinHash banding.
 
-Paragraphs end at line breaks. Equal ones are reduced to one text first; the
-different ones are banded by MinHash, colliding ones are joined and checked by
-the exact Jaccard similarity of their five-word shingles, and linked paragraphs
-form components. Where a component spans several documents, the first document
+Paragraphs end at line breaks. Each has a few one-value bands, the least hashes
+of its five-word shingles: tuned for recall, since most paragraphs are like no
+other and go at this step. Those that collide with a different one are reduced
+to distinct texts, joined and checked by the exact Jaccard similarity of their
+shingles, and linked paragraphs form components. Where a component spans several documents, the first document
 keeps its paragraph and the others are marked for removal.
 
 A passage may also be pasted into the middle of another paragraph. So texts are
@@ -28,6 +29,7 @@ from riskweave.llm.words import Block, anchors, mix, window_hashes, word_blocks
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
+BANDS = 4
 PART_WIDTH = 16
 MIN_PASSAGE_WORDS = 16
 
@@ -84,6 +86,25 @@ def _places(min_words: int):
     return emit
 
 
+def _bands(min_words: int):
+    """The least hashes of each paragraph's shingles."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in word_blocks(batch["text"]):
+                start, end = paragraphs(block, min_words)
+                if not len(start):
+                    continue
+                counts = end - start - SHINGLE_WORDS + 1
+                begin = np.append(0, np.cumsum(counts))
+                hashes = window_hashes(block.hash, SHINGLE_WORDS)[np.repeat(start - begin[:-1], counts) + np.arange(begin[-1])]
+                least = [np.minimum.reduceat(mix(hashes + np.uint64(band)), begin[:-1]) for band in range(BANDS)]
+                unit = np.tile(_identities(block, start, end, 1), BANDS)
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(least).view(np.int64)), pa.array(unit)], names=["key", "unit"])
+
+    return emit
+
+
 def _texts(min_words: int):
     """The words of each paragraph, with what lies between them."""
 
@@ -111,9 +132,12 @@ def repeated_paragraphs(documents: DataFrame, min_similarity: float = MIN_SIMILA
     copies of each other.
     """
     known = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    places = stored(known.mapInArrow(_places(min_words), "unit long, doc_id long, first_word int, last_word int, start int, end int"), "paragraph-places")
-    distinct = stored(known.mapInArrow(_texts(min_words), "doc_id long, text string").dropDuplicates(["doc_id"]), "paragraph-texts")
-    near = near_duplicates(distinct, min_similarity).where("doc_id <> class_id").select(F.col("doc_id").alias("unit"), "class_id")
+    places = known.mapInArrow(_places(min_words), "unit long, doc_id long, first_word int, last_word int, start int, end int")
+    banded = stored(known.mapInArrow(_bands(min_words), "key long, unit long"), "paragraph-bands")
+    met = banded.groupBy("key").agg(F.min("unit").alias("least"), F.max("unit").alias("greatest")).where("least < greatest")
+    colliding = stored(banded.join(met, "key", "left_semi").select(F.col("unit").alias("doc_id")).distinct(), "paragraph-collisions")
+    texts = known.mapInArrow(_texts(min_words), "doc_id long, text string").dropDuplicates(["doc_id"])
+    near = near_duplicates(stored(texts.join(colliding, "doc_id", "left_semi"), "paragraph-texts"), min_similarity).where("doc_id <> class_id").select(F.col("doc_id").alias("unit"), "class_id")
     spread = places.groupBy("unit").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("greatest"))
     spread = stored(spread.join(near, "unit", "left").select("unit", F.coalesce("class_id", "unit").alias("group"), "least", "greatest"), "paragraph-spread")
     groups = spread.groupBy("group").agg(F.min("least").alias("other"), F.max("greatest").alias("last")).where("other < last")
