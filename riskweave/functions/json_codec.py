@@ -84,6 +84,25 @@ def decode_column(df, text: Column, schema: T.StructType, keep, objects_only: bo
     return staged.select(*keep, F.inline(rows))
 
 
+def object_entries(text: Column) -> Column:
+    """Names and values, as text, of a normalised text that holds one JSON object.
+
+    Null for anything else, invalid JSON such as a bare NaN included. A string
+    value stands without its quotes, any other value as its JSON text.
+    """
+    maps = F.from_json(
+        F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"1"}}]')),
+        T.ArrayType(T.MapType(T.StringType(), T.StringType())),
+        _STRICT | {"allowNonNumericNumbers": "false"},
+    )
+
+    def only_object(m: Column) -> Column:
+        whole = text.startswith("{") & text.endswith("}") & (F.size(m) == 2) & (F.get(m, F.lit(1))[_END] == "1")
+        return F.when(whole, F.map_entries(F.get(m, F.lit(0))))
+
+    return F.get(F.transform(F.array(maps), only_object), F.lit(0))
+
+
 def json_line_reason(text: str | Column) -> Column:
     """Why a normalised JSON-lines text is rejected, or null when accepted.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskweave.functions.features import from_to, has_bad_number
-from riskweave.functions.json_codec import decode_column, record_to_json
+from riskweave.functions.json_codec import decode_column, normalize_json_text, object_entries, record_to_json
 from riskweave.schemas import CHECKED_NUMBERS, OUTPUT_FIELDS, WIRE_DOUBLES, WIRE_FIELDS, WIRE_SCHEMA
 
 REASON_UNDECODABLE = "undecodable"
@@ -58,6 +58,34 @@ def with_drop_reason(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("reason", drop_reason())
 
 
+def repair_messages(df: DataFrame, keep: Sequence[str] = ("msg_id",), value: str = "value") -> DataFrame:
+    """Decode messages whose content is right but spelt in another way.
+
+    An array that holds one object stands for it; a field name that differs from
+    a wire field's only by case stands for that, unless the exact name or another
+    such name is there too; in a numeric field, a string that is exactly a JSON
+    number stands for the number. All else decodes as in :func:`decode_messages`,
+    except that invalid JSON gives every field null.
+    """
+    text = normalize_json_text(F.col(value).cast("string"))
+    listed = df.select(*keep, text.alias("_text"))
+    inner = F.when(F.col("_text").rlike(r"(?s)^\[.*\]\z"), F.regexp_replace("_text", r"^\[\s*|\s*\]\z", "")).otherwise(F.col("_text"))
+    # The generator keeps the parse from being repeated for every field.
+    entries = listed.select(*keep, inner.alias("_text")).select(*keep, F.explode(F.array(object_entries(F.col("_text")))).alias("_entries"))
+
+    def field(f: T.StructField) -> Column:
+        exact = F.filter("_entries", lambda e: e["key"] == f.name)
+        alike = F.filter("_entries", lambda e: F.lower(e["key"]) == f.name.lower())
+        one_name = F.size(F.array_distinct(F.transform(alike, lambda e: e["key"]))) == 1
+        found = F.try_element_at(F.when(F.size(exact) > 0, exact).when(one_name, alike), F.lit(-1))["value"]
+        if isinstance(f.dataType, T.StringType):
+            return found
+        fraction = "" if isinstance(f.dataType, T.IntegerType) else r"(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+        return F.when(found.rlike(rf"^-?(0|[1-9][0-9]*){fraction}\z"), found.try_cast(f.dataType))
+
+    return entries.select(*keep, *(field(f).alias(f.name) for f in WIRE_SCHEMA.fields))
+
+
 def encode_predictions(scored: DataFrame, keep: Sequence[str] = ("msg_id",)) -> DataFrame:
     """The output record: a JSON object of type, amount, fraud_prediction and
     fraud_probability in that order, null fields omitted."""

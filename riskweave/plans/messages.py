@@ -44,6 +44,21 @@ def unscorable_messages(spark: SparkSession, base_dir: str, side_table: str | No
     return spark.read.parquet(path).select("msg_id", "reason")
 
 
+def rescue_dropped_messages(spark: SparkSession, base_dir: str, side_table: str | None = None) -> DataFrame:
+    """Scores of the messages that the scoring job drops only for their spelling.
+
+    Every dropped message is kept in a side table (a Parquet folder) with its raw
+    value, its fields after the repair and the reason why it still cannot be
+    scored; those without a reason are scored by the live model.
+    """
+    dropped = classified_messages(spark, base_dir, keep=("msg_id", "value")).where(F.col("reason").isNotNull()).select("msg_id", "value")
+    repaired = messages.with_drop_reason(add_serving_columns(messages.repair_messages(dropped, keep=("msg_id", "value"))))
+    path = side_table or new_run_dir(spark, "repaired")
+    repaired.write.mode("overwrite").parquet(path)
+    rescued = spark.read.schema(repaired.schema).parquet(path).where(F.col("reason").isNull())
+    return stored_model(spark, base_dir, "live_forest").score(rescued, keep=["msg_id", "type", "amount"])
+
+
 def drop_reason_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages per partition and reason, 'scored' for kept ones."""
     return reports.drop_reason_counts(classified_messages(spark, base_dir, keep=("msg_id", "partition_no")))

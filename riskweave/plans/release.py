@@ -142,6 +142,23 @@ def tune_forest_depth(
     return spark.createDataFrame([(*r, r[0] == best) for r in results], "max_depth int, n_scored long, f1 double, chosen boolean")
 
 
+def _by_week(spark: SparkSession, known: DataFrame, weeks: list[int], shares: list[float]) -> DataFrame:
+    """The log in folders by week and by whether any later week may train on a row.
+
+    ``shares`` are the shares of non-frauds that each week's model keeps. A
+    non-fraud that even the largest later share leaves out trains no model, so
+    that fitting reads few rows and scoring reads one week.
+    """
+    largest = F.lit(0.0)
+    for i, week in enumerate(weeks):
+        largest = F.when(F.col("week") == week, F.lit(max(shares[i + 1 :], default=0.0))).otherwise(largest)
+    may_train = (F.col("label") == 1.0) | F.coalesce(unit_hash(f"balance:{SEED}:", "txn_id") < largest, F.lit(False))
+    rows = known.withColumn("may_train", may_train)
+    path = f"{new_run_dir(spark, 'backtest')}/log"
+    rows.write.partitionBy("week", "may_train").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def backtest_by_week(spark: SparkSession, base_dir: str) -> DataFrame:
     """Precision and recall of each week under a model fitted on all earlier weeks.
 
@@ -153,16 +170,17 @@ def backtest_by_week(spark: SparkSession, base_dir: str) -> DataFrame:
     known = labelled_features(spark, base_dir).where(F.col("label").isin(0.0, 1.0) & F.col("step").isNotNull()).withColumn("week", week)
     per_week = known.groupBy("week").agg(F.count_if(F.col("label") == 0).alias("n0"), F.count_if(F.col("label") == 1).alias("n1"))
     weeks = sorted(per_week.collect(), key=lambda r: r["week"])
+    before = [sampling.ClassCounts(sum(r["n0"] for r in weeks[:i]), sum(r["n1"] for r in weeks[:i]), 0) for i in range(len(weeks))]
+    log_by_week = _by_week(spark, known, [r["week"] for r in weeks], [c.keep_fraction or 0.0 for c in before])
     results = []
-    for i, current in enumerate(weeks[1:], 1):
-        counts = sampling.ClassCounts(sum(r["n0"] for r in weeks[:i]), sum(r["n1"] for r in weeks[:i]), 0)
-        balanced = sampling.undersample_by_hash(known.where(F.col("week") < current["week"]), seed=SEED, counts=counts)
-        scored = valid_number_rows(known.where(F.col("week") == current["week"]))
+    for current, counts in list(zip(weeks, before))[1:]:
+        scored = valid_number_rows(log_by_week.where(F.col("week") == current["week"]))
         if counts.ratio is None:
-            n_train = balanced.count()
+            n_train = counts.n0 + counts.n1
             scored = scored.withColumn("fraud_prediction", F.lit(None).cast("double"))
         else:
-            past = fit_input(balanced, counts)
+            earlier = log_by_week.where(F.col("may_train") & (F.col("week") < current["week"]))
+            past = fit_input(sampling.undersample_by_hash(earlier, seed=SEED, counts=counts), counts)
             n_train = past.count()
             scored = forest_model.score(forest_model.fit(past), scored)
         fraud, flagged = F.col("label") == 1.0, F.col("fraud_prediction") == 1.0
