@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 WINDOW_WORDS = 10
-MAX_BENCHMARK_BYTES = 64 << 20
+MAX_BENCHMARK_BYTES = 2 << 20  # the automaton takes up to 400 bytes for each
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 
 HITS = "n_words long, n_hit long, item_ids array<string>, spans array<struct<start: long, end: long>>"

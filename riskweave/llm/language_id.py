@@ -90,16 +90,17 @@ def fit(documents: DataFrame, max_documents_per_language: int = MAX_DOCUMENTS_PE
 
     About ``max_documents_per_language`` texts of each language are drawn by a
     hash of the text, so that the same rows give the same model, and their
-    features are gathered for the fit. Rows without a text or language teach
-    nothing.
+    features are gathered for the fit. A text counts once, however often it
+    is repeated. Rows without a text or language teach nothing.
     """
     known = documents.where("text is not null and lang is not null").select("text", F.col("lang").cast("string").alias("lang"))
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    counts = {r["lang"]: max(1, r["n"]) for r in known.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("n")).collect()}
     family_of = {lang: next((f for f, members in FAMILIES.items() if lang in members), lang) for lang in counts}
     if len(counts) < 2:
         return Model(family_of, [], [])
     shares = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, max_documents_per_language / n)))
     drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000)
+    drawn = drawn.distinct().sort("lang", F.xxhash64("text"))
     rows = drawn.select("lang", F.arrow_udf(_shares, "array<float>")("text").alias("features")).toArrow()
     lang = np.array(rows["lang"].to_pylist(), object)
     features = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS)

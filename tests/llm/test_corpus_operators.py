@@ -106,6 +106,14 @@ def test_language_needs_letters_and_learns_from_few_texts(spark):
     assert language_id.fit(documents.limit(0)).languages == []
 
 
+def test_a_repeated_text_is_learnt_once(spark):
+    texts = [(f"the thing with words {i}", "en") for i in range(30)] + [(f"ich und eine sache {i}", "de") for i in range(30)]
+    once = spark.createDataFrame(texts, "text string, lang string")
+    often = once.unionByName(spark.range(100_000).select(F.lit(texts[0][0]).alias("text"), F.lit("en").alias("lang")))
+    a, b = (language_id.fit(d).languages[0] for d in (once, often))
+    assert (a.weights == b.weights).all() and a.bias == b.bias
+
+
 def test_held_out_accuracy(spark, sf_dir):
     documents = spark.read.parquet(os.path.join(sf_dir, "documents.parquet")).select("doc_id", "lang")
     labels = spark.read.parquet(os.path.join(sf_dir, "labels.parquet"))
