@@ -56,7 +56,8 @@ def rescue_dropped_messages(spark: SparkSession, base_dir: str, side_table: str
     path = side_table or new_run_dir(spark, "repaired")
     repaired.write.mode("overwrite").parquet(path)
     rescued = spark.read.schema(repaired.schema).parquet(path).where(F.col("reason").isNull())
-    return stored_model(spark, base_dir, "live_forest").score(rescued, keep=["msg_id", "type", "amount"])
+    scored = stored_model(spark, base_dir, "live_forest").score(rescued, keep=["msg_id", "type", "amount"])
+    return scored.select("msg_id", "type", "amount", "fraud_prediction", "fraud_probability")
 
 
 def drop_reason_counts(spark: SparkSession, base_dir: str) -> DataFrame:
