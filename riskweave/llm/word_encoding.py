@@ -21,11 +21,13 @@ from tokenizers import Tokenizer
 MAX_TABLE_CHARS = 2_000_000
 #: Words encoded, and words joined with their ids, at a time.
 _ENCODED, _JOINED = 4096, 200_000
-#: What counts as white space.
-_WHITE = r"\x09-\x0D\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+#: White space other than blanks and line breaks.
+_ODD_WHITE = r"\x09\x0B-\x0D\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 #: A word with the white space before it. Only a blank or a line break ends a
-#: word, because vocabularies may hold pieces with other white space inside.
-_WORD = rf"[{_WHITE}]*+[^{_WHITE}]++(?:(?![\x20\n])[{_WHITE}]++[^{_WHITE}]*+)*+|[{_WHITE}]++"
+#: word, because vocabularies may hold pieces with other white space inside; one
+#: behind other white space does not. Most characters meet the two-character
+#: classes only, which Java matches many times faster than long ones.
+_WORD = rf"[\x20\n]*[^\x20\n]+(?:(?<=[{_ODD_WHITE}])[\x20\n]+[^\x20\n]*)*+|[\x20\n]+"
 
 
 def words_of(text: Column) -> Column:
