@@ -9,15 +9,20 @@ stops arriving once it is later than every slot's first.
 
 Texts whose sketches share a band are candidates. Within a band's bucket each
 text is held against the bucket's best connected text and against its
-neighbours in sketch order, which links most near copies. Texts of a bucket
-that are then still in different classes are all held against each other, so no
-link depends on their order. Pairs that differ in too many bits of a fingerprint
-cannot be similar enough; all others are checked exactly by the distinct shingles
-that both texts have. Exact copies are reduced to one text beforehand.
+neighbours in sketch order, which links most near copies. Buckets that then
+still hold different classes may lack links. Their texts go through a prefix
+filter: with shingles in order from rare to common, two texts can only be
+similar enough if they share one of the first few. So texts of one template,
+which fill a bucket but differ in their rare shingles, never meet. Pairs that
+differ in too many bits of a fingerprint cannot be similar enough either; all
+others are checked exactly by the distinct shingles that both texts have. Exact
+copies are reduced to one text beforehand.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -32,6 +37,8 @@ MIN_SIMILARITY = 0.8
 SLOTS = 64
 BAND_SLOTS = 4
 PRINT_LONGS = 8
+#: Slots that shingles are counted in, to tell rare from common ones.
+COUNT_SLOTS = 1 << 18
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -146,14 +153,68 @@ def likely_pairs(sketches: DataFrame, shared: DataFrame) -> DataFrame:
     return to_hub.unionByName(beside).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def pairs_across(shared: DataFrame, classes: DataFrame, prints: DataFrame, min_similarity: float) -> DataFrame:
-    """Every pair ``a`` < ``b`` of texts that share a band but not yet a class and
-    whose fingerprints do not rule out ``min_similarity``.
+def in_mixed_buckets(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """The texts of all buckets that hold more than one class, with their class."""
+    placed = shared.select("key", "doc_id").join(classes, F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("class"))
+    mixed = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    return placed.join(mixed, "key").select("doc_id", "class").distinct()
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (mix(hashes) % np.uint64(COUNT_SLOTS)).astype(np.int64)
+
+
+def shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How many distinct shingles of all texts fall into each slot.
+
+    The table has the same size for every corpus. Shingles that share a slot
+    count together, which may make a prefix less telling but never wrong.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(COUNT_SLOTS, np.int64)
+        for batch in batches:
+            for block in word_blocks(batch["text"]):
+                seen += np.bincount(_slots(weighted_shingles(block)[1]), minlength=COUNT_SLOTS)
+        slots = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(seen[slots])], names=["slot", "n"])
+
+    found = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(COUNT_SLOTS, np.int64)
+    counts[found["slot"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    return counts
+
 
-    A bucket's largest class is only ever held against the bucket's other texts,
+def rare_shingles(texts: pa.Array, counts: np.ndarray, min_similarity: float) -> pa.Array:
+    """The rarest distinct shingles of each text, so many that any text at least
+    ``min_similarity`` alike has one of them among its own."""
+    found, ends = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+    for block in word_blocks(texts):
+        owner, hashes, _ = weighted_shingles(block)
+        order = np.lexsort((hashes, counts[_slots(hashes)], owner))
+        total = np.bincount(owner, minlength=len(block.first) - 1)
+        # Of n shingles, a similar text has at least n times the similarity.
+        wanted = np.where(total > 0, total - np.ceil(total * min_similarity - 1e-6).astype(np.int64) + 1, 0)
+        place = np.arange(len(owner)) - (np.cumsum(total) - total)[owner]
+        found.append(hashes[order][place < wanted[owner]].view(np.int64))
+        ends.append(ends[-1][-1] + np.cumsum(np.minimum(wanted, total)))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)), pa.array(np.concatenate(found)))
+
+
+def sharing_rare_shingles(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """A row for each text and rare shingle: ``key``, ``doc_id`` and ``class``."""
+    counts = texts.sparkSession.sparkContext.broadcast(shingle_counts(texts))
+    rare = F.arrow_udf(lambda t: rare_shingles(t, counts.value, min_similarity), "array<long>").asNondeterministic()
+    return texts.select("doc_id", "class", rare("text").alias("keys")).select(F.explode("keys").alias("key"), "doc_id", "class")
+
+
+def pairs_across(placed: DataFrame, prints: DataFrame, min_similarity: float) -> DataFrame:
+    """Every pair ``a`` < ``b`` of texts that share a ``key`` but not a ``class``
+    and whose fingerprints do not rule out ``min_similarity``.
+
+    A key's largest class is only ever held against the key's other texts,
     never against itself, so a large group of near copies costs one pass.
     """
-    placed = shared.select("key", "doc_id").join(classes, F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("class"))
     sizes = placed.groupBy("key", "class").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("key").agg(F.max(F.struct("n", "class")).alias("top"), F.count("*").alias("classes")).where("classes > 1")
     in_largest = (F.col("class") == F.col("top.class")).alias("in_largest")
@@ -168,11 +229,17 @@ def pairs_across(shared: DataFrame, classes: DataFrame, prints: DataFrame, min_s
     return met.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
 
 
+def texts_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The lower-cased text of each of the ``wanted`` distinct ids, beside their other columns."""
+    # The wanted ids grow with the corpus, so they are joined, never broadcast.
+    others = [F.min(c).alias(c) for c in wanted.columns if c != "doc_id"]
+    return documents.join(wanted.hint("merge"), "doc_id").groupBy("doc_id").agg(F.min(F.lower("text")).alias("text"), *others)
+
+
 def links(documents: DataFrame, pairs: DataFrame, min_similarity: float) -> DataFrame:
     """The ``pairs`` whose texts are at least ``min_similarity`` alike."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    # The wanted ids grow with the corpus, so they are joined, never broadcast.
-    compared = stored(documents.join(wanted.hint("merge"), "doc_id").groupBy("doc_id").agg(F.min(F.lower("text")).alias("text")), "near-compared")
+    compared = stored(texts_of(documents, wanted), "near-compared")
     left, right = (compared.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
     alike = F.arrow_udf(_similarities, "double").asNondeterministic()("text_a", "text_b")
     return pairs.join(left, "a").join(right, "b").select("a", "b", alike.alias("similarity")).where(F.col("similarity") >= min_similarity).select("a", "b")
@@ -196,7 +263,9 @@ def near_duplicates(documents: DataFrame, min_similarity: float = MIN_SIMILARITY
     shared = stored(buckets(banded), "near-buckets")
     likely = stored(likely_pairs(banded, shared), "near-candidates")
     classes = stored(connected_components(links(known, likely, min_similarity)), "near-classes")
-    rest = stored(pairs_across(shared, classes, texts.select("doc_id", "print"), min_similarity).join(likely, ["a", "b"], "left_anti"), "near-candidates")
+    unsettled = stored(texts_of(known, in_mixed_buckets(shared, classes)), "near-unsettled")
+    placed = stored(sharing_rare_shingles(unsettled, min_similarity), "near-rare")
+    rest = stored(pairs_across(placed, texts.select("doc_id", "print"), min_similarity).join(likely, ["a", "b"], "left_anti"), "near-candidates")
     joined = classes.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links(known, rest, min_similarity))
     classes = connected_components(joined)
     class_of = texts.select("digest", "doc_id").join(classes, F.col("doc_id") == F.col("node"), "left").select("digest", F.coalesce("component", "doc_id").alias("class_id"))

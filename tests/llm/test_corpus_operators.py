@@ -4,11 +4,14 @@ import itertools
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from riskweave.llm import jobs, language_id, near_dedup, paragraph_dedup, suffix_dedup, toxicity
 from riskweave.llm.components import connected_components
+from riskweave.llm.words import word_blocks
 
 SCHEMA = "doc_id long, text string, class_id int, key string"
 
@@ -142,3 +145,36 @@ def test_a_repeated_word_hides_no_near_copy(spark):
         rows += [(2 * i, text), (2 * i + 1, f"{text} {'spam ' * 3000}")]
     found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r["doc_id"]: r["class_id"] for r in found} == {i: i - i % 2 for i in range(24)}
+
+
+def test_texts_of_one_template_do_not_meet_unless_alike(spark):
+    """Doubling the texts must not quadruple the pairs that are compared."""
+    base, draw = words(7, 200), random.Random(8)
+
+    def filled():
+        out = list(base)
+        for place in range(3, 200, 20):
+            out[place] = "".join(draw.choices("abcdefghij", k=8))
+        return " ".join(out)
+
+    for n in (150, 300):
+        texts = spark.createDataFrame([(i, i, filled()) for i in range(n)], "doc_id long, class long, text string")
+        placed = near_dedup.sharing_rare_shingles(texts, 0.8)
+        assert placed.select("doc_id").distinct().count() == n
+        met = placed.groupBy("key").count().selectExpr("sum(count * (count - 1) / 2)").first()[0]
+        assert met < n
+
+
+def test_alike_texts_share_a_rare_shingle():
+    draw, base = random.Random(10), words(11, 60)
+    texts = ["", "one", "one two", *(" ".join(base[: draw.randint(1, 60)] + draw.choices(base, k=draw.randint(0, 8))) for _ in range(250))]
+    column = pa.array([*texts, None], pa.string())
+    (block,) = word_blocks(column)
+    owner, hashes, _ = near_dedup.weighted_shingles(block)
+    sets = [set(hashes[owner == i].view("int64").tolist()) for i in range(len(column))]
+    counts = np.bincount(near_dedup._slots(hashes), minlength=near_dedup.COUNT_SLOTS)
+    for least in (0.5, 0.8, 1.0):
+        rare = [set(r) for r in near_dedup.rare_shingles(column, counts, least).to_pylist()]
+        assert all(r <= s and bool(r) == bool(s) for r, s in zip(rare, sets))
+        alike = [(a, b) for a, b in itertools.combinations(range(len(sets)), 2) if sets[a] and len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b])]
+        assert alike and all(rare[a] & rare[b] for a, b in alike)
