@@ -4,7 +4,8 @@ Both tokenizers cut a text into runs of bytes. Wherever a token of each ends at
 the same byte, a group ends; tokens of one group are linked. All texts of a
 batch are walked in lockstep: one pointer per text and tokenizer, all moved by
 the same few numpy steps, the pointer that lies behind first. Finished texts
-leave the vectors, so long texts don't carry short ones along.
+leave the vectors, so long texts don't carry short ones along. Long texts are
+walked in several stretches at once, cut where both sides end a token.
 
 Counting over a corpus which ids are linked tells how ids of one vocabulary
 translate into the other's. Every batch lists its distinct id pairs once; only
@@ -25,8 +26,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F,
 
 from riskweave.llm.piece_encoding import MARK, ChunkEncoder
 from riskweave.llm.stored import stored
-from riskweave.llm.word_encoding import MAX_TABLE_CHARS, WordTable, ends_of, joined_bytes, once, parts_of, piece_bytes, word_encoder, words_of
+from riskweave.llm.word_encoding import MAX_TABLE_CHARS, WordTable, ends_of, joined_bytes, once, packed, parts_of, piece_bytes, word_encoder, words_of
 
+#: Tokens after which a text is cut, if both sides end there.
+STRETCH = 64
 GROUPS = "array<struct<a: array<int>, b: array<int>>>"
 
 
@@ -38,7 +41,13 @@ def lockstep(a_end: np.ndarray, a_first: np.ndarray, b_end: np.ndarray, b_first:
     values are the numbers of tokens. Both sides of a text end alike.
     """
     live = np.flatnonzero(np.diff(a_first))
-    a, b, stop = a_first[live], b_first[live], a_first[live + 1]
+    a, b = a_first[live], b_first[live]
+    cut = np.arange(STRETCH, len(a_end), STRETCH)
+    met = np.searchsorted(b_end, a_end[cut - 1])
+    both = b_end[met] == a_end[cut - 1]
+    a, kept = np.unique(np.concatenate([a, cut[both]]), return_index=True)
+    b = np.concatenate([b, met[both] + 1])[kept]
+    stop = np.append(a[1:], len(a_end))
     groups = [(a.copy(), b.copy())]
     while len(a):
         a_at, b_at = a_end[a], b_end[b]
@@ -80,10 +89,10 @@ class _Aligner:
         def encode_pieces(words: list[str]) -> list[bytes]:
             # Behind a line break, the marker put before every text does not touch a word.
             found = pieces.encode([f"\n{w}" for w in words], num_threads=1)
-            return [np.array(ids[chunks.lead :], np.int32).tobytes() for ids in found]
+            return packed([ids[chunks.lead :] for ids in found])
 
         def encode_texts(texts: list[str]) -> list[bytes]:
-            return [np.array(ids, np.int32).tobytes() for ids in pieces.encode([t[1:] for t in texts], num_threads=1)]
+            return packed(pieces.encode([t[1:] for t in texts], num_threads=1))
 
         self.a = WordTable(word_encoder(byte_model, special=False), MAX_TABLE_CHARS // 2)
         self.b = WordTable(encode_pieces if self.separable else encode_texts, MAX_TABLE_CHARS // 2)
@@ -94,6 +103,8 @@ class _Aligner:
     def align(self, words: pa.Array) -> pa.Array:
         text = pc.binary_join(words, "")
         whole = pa.ListArray.from_arrays(pa.array(np.arange(len(text) + 1, dtype=np.int32)), text)
+        # Both tables look up the same distinct words.
+        words = pa.ListArray.from_arrays(pa.array(ends_of(words).astype(np.int32)), words.flatten().dictionary_encode())
         return grouped(text, self.a.join(words), self.b.join(words if self.separable else whole), self.a_pieces, self.b_pieces)
 
 

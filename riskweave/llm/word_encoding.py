@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,13 @@ def parts_of(texts: pa.Array, words: int = _JOINED) -> Iterator[pa.Array]:
         row = stop
 
 
+def packed(lists: list[list[int]]) -> list[bytes]:
+    """Each list of ids as the bytes of 32-bit integers."""
+    ends = np.cumsum([0, *map(len, lists)]) * 4
+    content = np.fromiter(chain.from_iterable(lists), np.int32, ends[-1] // 4).tobytes()
+    return [content[start:end] for start, end in pairwise(ends.tolist())]
+
+
 class WordTable:
     """The ids of every distinct word met so far.
 
@@ -103,7 +111,7 @@ def word_encoder(model: str, special: bool = True) -> Callable[[list[str]], list
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = not special
-    return lambda words: [np.array(e.ids, np.int32).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    return lambda words: packed([e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
 
 
 def piece_bytes(model: str) -> pa.Array:

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -104,3 +105,17 @@ def test_very_long_texts_and_empty_tables_align(spark, documents):
     long = documents.where("length(text) > 1000").select("text", groups.alias("groups")).collect()
     assert len(long) == 2 and all(r["groups"] for r in long)
     assert token_alignment.link_counts(documents.limit(0), F.col("text"), byte_model(), piece_model()).count() == 0
+
+
+def test_long_texts_group_alike_in_stretches():
+    """Groups end wherever both sides do, however long the texts are."""
+    draw = np.random.default_rng(4)
+    sizes = [3000, 1, 64, 65, 700]
+    sides = [[np.unique(np.append(draw.integers(1, n + 1, n // 2), n)) for n in sizes] for _ in range(2)]
+    starts = np.cumsum([0, *sizes[:-1]])
+    ends = [np.concatenate([e + s for e, s in zip(side, starts)]) for side in sides]
+    firsts = [np.cumsum([0, *map(len, side)]) for side in sides]
+    a, b = token_alignment.lockstep(ends[0], firsts[0], ends[1], firsts[1])
+    common = np.intersect1d(*ends)
+    assert a.tolist() == [0, *(np.searchsorted(ends[0], common[:-1]) + 1)]
+    assert b.tolist() == [0, *(np.searchsorted(ends[1], common[:-1]) + 1)]
