@@ -4,20 +4,21 @@ import hashlib
 import itertools
 import math
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from riskweave.operators import calibration, comparison, daily_drift, explanation, history
-from riskweave.operators.account_risk import account_risk
+from riskweave.operators.account_risk import TOLERANCE, account_risk
 from riskweave.operators.forest import Forest, Node
 from riskweave.operators.messages import decode_messages
 from riskweave.operators.reports import arrival_lag
 from riskweave.operators.transactions import add_serving_columns, serving_features
 from riskweave.plans import messages, release, sampling
 from riskweave.plans.scoring import stored_model
-from riskweave.session import new_run_dir
+from riskweave.session import new_run_dir, work_dir
 from riskweave.sources import model_versions
 from riskweave.sources.tables import read_table
 from riskweave.sources.topics import land_messages, read_message_folder_stream
@@ -72,6 +73,17 @@ def test_account_risks_solve_their_equation(log):
     assert got["D"]["risk"] == 0 and account_risk(log.limit(0)).count() == 0
 
 
+def test_account_risks_need_few_sweeps(spark):
+    # Made-up payments from 16 customers to 9 shops in a row, a fraud at one end.
+    rows = [(2 * i + k, 1, f"C{i}", f"M{(i + k) // 2}", int(i + k == 0)) for i in range(16) for k in (0, 1)]
+    kept = Path(work_dir(spark))
+    before = set(kept.glob("account-risk-*"))
+    risks = [r["risk"] for r in account_risk(spark.createDataFrame(rows, "txn_id long, step int, nameOrig string, nameDest string, isFraud int")).collect()]
+    (run,) = set(kept.glob("account-risk-*")) - before
+    halvings = math.log2(1 / (TOLERANCE * min(r for r in risks if r > 0)))
+    assert min(risks) > 0 and len(list(run.glob("risks-*"))) < 0.75 * halvings
+
+
 def test_redrawn_counts_equal_redrawn_rows(spark):
     rng = np.random.default_rng(3)
     truth = rng.random(400) < 0.2
