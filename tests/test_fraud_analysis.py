@@ -84,6 +84,13 @@ def test_account_risks_need_few_sweeps(spark):
     assert min(risks) > 0 and len(list(run.glob("risks-*"))) < 0.75 * halvings
 
 
+def test_history_is_worked_on_in_parts_of_bounded_size(spark, log, monkeypatch):
+    whole = sorted(map(tuple, history.account_history(log).collect()))
+    monkeypatch.setattr(history, "_ROWS_PER_PARTITION", 2)
+    parts = history.account_history(log)
+    assert parts.rdd.getNumPartitions() == len(LOG) // 2 and sorted(map(tuple, parts.collect())) == whole
+
+
 def test_redrawn_counts_equal_redrawn_rows(spark):
     rng = np.random.default_rng(3)
     truth = rng.random(400) < 0.2
