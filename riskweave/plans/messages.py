@@ -161,7 +161,7 @@ def explain_fraud_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 def enrich_fraud_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every alert with the known past of both accounts."""
     alerts = fraud_alerts(spark, base_dir).select("msg_id", "step", "nameOrig", "nameDest", "amount")
-    known = history.with_past(alerts, read_table(spark, base_dir, "txn_log").dropDuplicates(["txn_id"]))
+    known = history.with_past(alerts, *history.transactions_once(read_table(spark, base_dir, "txn_log")))
     return known.select("msg_id", "nameOrig", "nameDest", "amount", *history.PAST_COUNTS, "last_fraud_step")
 
 
