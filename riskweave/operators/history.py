@@ -66,7 +66,21 @@ def with_past(asked: DataFrame, events: DataFrame, partitions: int | None = None
     return out
 
 
+def _account_history(log: DataFrame) -> tuple[DataFrame, int]:
+    events, partitions = transactions_once(log)
+    return with_past(events, events, partitions).select("txn_id", *PAST_COUNTS), partitions
+
+
 def account_history(log: DataFrame) -> DataFrame:
     """The counts of :func:`with_past` for every transaction of a log, copies of one left out."""
-    events, partitions = transactions_once(log)
-    return with_past(events, events, partitions).select("txn_id", *PAST_COUNTS)
+    return _account_history(log)[0]
+
+
+def with_account_history(rows: DataFrame, log: DataFrame) -> DataFrame:
+    """Those ``rows`` whose ``txn_id`` is in the log, with its counts of :func:`account_history`.
+
+    Both sides are matched in the parts that the log is counted in, so a task
+    sorts no more of the counts when the log grows.
+    """
+    past, partitions = _account_history(log)
+    return rows.repartition(partitions, "txn_id").join(past.repartition(partitions, "txn_id"), "txn_id")

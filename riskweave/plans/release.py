@@ -95,8 +95,8 @@ def train_with_account_history(spark: SparkSession, base_dir: str, model_path: s
     labelled = labelled_features(spark, base_dir)
     counts = sampling.class_counts(labelled)
     forest_model.require_two_classes(counts.n0, counts.n1)
-    past = history.account_history(read_table(spark, base_dir, "txn_log")).fillna(0)
-    rows = fit_input(balanced_split(labelled, counts).join(past, "txn_id"), counts)
+    known = history.with_account_history(balanced_split(labelled, counts), read_table(spark, base_dir, "txn_log"))
+    rows = fit_input(known.fillna(0, list(history.PAST_COUNTS)), counts)
     train_rows, test_rows = (rows.where(F.col("part") == part) for part in ("train", "test"))
     cells = dict(train_rows.groupBy("label").count().collect())
     forest_model.require_two_classes(cells.get(0.0, 0), cells.get(1.0, 0))

@@ -91,6 +91,15 @@ def test_history_is_worked_on_in_parts_of_bounded_size(spark, log, monkeypatch):
     assert parts.rdd.getNumPartitions() == len(LOG) // 2 and sorted(map(tuple, parts.collect())) == whole
 
 
+def test_history_is_added_in_parts_of_bounded_size(spark, log, monkeypatch):
+    monkeypatch.setattr(history, "_ROWS_PER_PARTITION", 1)
+    asked = spark.createDataFrame([(3, "x"), (3, "y"), (9, "z"), (99, "not in the log")], "txn_id long, note string")
+    counts = {r["txn_id"]: tuple(r)[1:] for r in history.account_history(log).collect()}
+    added = history.with_account_history(asked, log)
+    assert added.rdd.getNumPartitions() == len(LOG)
+    assert sorted(map(tuple, added.collect())) == [(3, "x", *counts[3]), (3, "y", *counts[3]), (9, "z", *counts[9])]
+
+
 def test_redrawn_counts_equal_redrawn_rows(spark):
     rng = np.random.default_rng(3)
     truth = rng.random(400) < 0.2
